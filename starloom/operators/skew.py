@@ -1,0 +1,91 @@
+"""Joins that stay balanced when a few keys hold a large share of one side.
+
+Survey photometry is skewed by design: a bright reference object can hold a tenth (or
+more) of all forced measurements. A plain shuffle join sends all rows of such a key to
+one task. `skew_join` finds the hot keys of the big side from a Bernoulli sample, spreads
+each hot key's rows over several salt buckets and replicates the matching rows of the
+other side into every bucket, so no task receives more than about `rows_per_task` rows
+of one key. Cold keys join as usual (salt 0). Adaptive query execution's skew-join split
+stays enabled as a second line of defence.
+
+The hot-key list is bounded: at most `max_hot_keys` keys are kept (the heaviest), so
+broadcasting it is safe at any data size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SALT = "_salt"
+N_SALT = "_n_salt"
+
+
+def find_hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    rows_per_task: int = 2_000_000,
+    sample_fraction: float = 0.01,
+    max_hot_keys: int = 10_000,
+    seed: int = 17,
+) -> list[tuple]:
+    """Keys whose estimated row count exceeds `rows_per_task`, with their salt bucket count.
+
+    The estimate is the count in a `sample_fraction` sample scaled up; aggregating the
+    sample is map-side combined, and only the heaviest `max_hot_keys` are returned.
+    """
+    sampled = df.select(*keys)
+    if sample_fraction < 1.0:
+        sampled = sampled.sample(withReplacement=False, fraction=sample_fraction, seed=seed)
+    threshold = max(1.0, rows_per_task * sample_fraction)
+    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(threshold))
+    top = counts.orderBy(F.col("_n").desc()).limit(max_hot_keys).collect()
+    out = []
+    for row in top:
+        estimate = row["_n"] / sample_fraction
+        n_salt = int(min(4096, max(2, -(-estimate // rows_per_task))))
+        out.append((*[row[k] for k in keys], n_salt))
+    return out
+
+
+def skew_join(
+    big: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: list[tuple] | None = None,
+    salt_columns: Sequence[str] | None = None,
+    **detect,
+) -> DataFrame:
+    """Equi-join `big` (possibly skewed) with `other` on `keys`.
+
+    `how` is one of inner, left, left_semi, left_anti, with `big` on the left. Salting
+    keeps these semantics: every row of `big` falls in exactly one bucket and the rows of
+    `other` for a hot key are present in every bucket. The salt is a hash of the row's
+    `salt_columns` (all columns by default), so recomputed tasks salt identically.
+    """
+    keys = list(keys)
+    if hot is None:
+        hot = find_hot_keys(big, keys, **detect)
+    if not hot:
+        return big.join(other, keys, how)
+    spark = big.sparkSession
+    key_fields = [big.schema[k] for k in keys]
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + [T.StructField(N_SALT, T.IntegerType(), False)])
+    hot_df = F.broadcast(spark.createDataFrame(hot, schema))
+
+    salt_cols = list(salt_columns) if salt_columns else big.columns
+    salted_big = (
+        big.join(hot_df, keys, "left")
+        .withColumn(SALT, F.when(F.col(N_SALT).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*salt_cols), F.col(N_SALT))).cast("int"))
+        .drop(N_SALT)
+    )
+    replicated = (
+        other.join(hot_df, keys, "left")
+        .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(N_SALT), F.lit(1)) - 1)))
+        .drop(N_SALT)
+    )
+    return salted_big.join(replicated, [*keys, SALT], how).drop(SALT)
