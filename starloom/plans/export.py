@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.skew import skew_join
 from starloom.operators.validity import join_lines
+from starloom.plans.sql_rules import join_side_cte
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import read_lines
 
@@ -112,3 +113,36 @@ def join_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_count_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return key_join_counts(read_lines(spark, tables_dir, "forced_source"), read_lines(spark, tables_dir, "object"))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_SIDES = (
+    join_side_cte("forced", "forced_source_lines", {"psf_flux": 3})
+    + ","
+    + join_side_cte("objects", "object_lines", {"ra": 2, "decl": 3})
+)
+
+JOIN_EXPORT_SQL = f"""
+WITH {_SIDES}
+SELECT deep_source_id, psf_flux, ra, decl, concat_ws(';', deep_source_id, psf_flux, ra, decl) AS record
+FROM forced JOIN objects USING (deep_source_id)"""
+
+JOIN_EXPORT_LEFT_OUTER_SQL = f"""
+WITH {_SIDES}
+SELECT deep_source_id, psf_flux, ra, decl,
+       concat_ws(';', deep_source_id, psf_flux, coalesce(ra, ''), coalesce(decl, '')) AS record
+FROM forced LEFT JOIN objects USING (deep_source_id)"""
+
+JOIN_PREVIEW_SQL = f"""
+WITH {_SIDES}
+SELECT deep_source_id, psf_flux, ra, decl FROM forced JOIN objects USING (deep_source_id)
+ORDER BY deep_source_id COLLATE "C", psf_flux COLLATE "C", ra COLLATE "C", decl COLLATE "C" LIMIT 3"""
+
+JOIN_COUNT_PER_KEY_SQL = f"""
+WITH {_SIDES},
+f AS (SELECT deep_source_id, count(*) AS n_forced FROM forced GROUP BY 1),
+o AS (SELECT deep_source_id, count(*) AS n_object FROM objects GROUP BY 1)
+SELECT deep_source_id, coalesce(n_forced, 0) AS n_forced, coalesce(n_object, 0) AS n_object,
+       coalesce(n_forced, 0) * coalesce(n_object, 0) AS n_joined
+FROM f FULL JOIN o USING (deep_source_id)"""

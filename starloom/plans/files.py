@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.fields import as_long, field, split_line
 from starloom.operators.validity import source_table_lines
+from starloom.plans.sql_rules import SOURCE_TABLE_CTE
+from starloom.plans.sql_rules import as_int as as_int_sql
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import LINE_TABLES, read_landed_files, read_lines, read_table
 
@@ -216,3 +218,78 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copies_of_earlier_files(tagged_lines(spark, tables_dir, ("path", "modified_at", "line_no", "line")))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+FILE_SUMS_SQL = f"""
+WITH {SOURCE_TABLE_CTE},
+sums AS (SELECT path, sum(adu::HUGEINT) AS total FROM src WHERE valid GROUP BY path)
+SELECT l.path, CAST(coalesce(total, 0) AS DECIMAL(38,0)) AS total,
+       l.path || ': sum of values 2d field = ' || CAST(coalesce(total, 0) AS VARCHAR) AS report
+FROM landed_files l LEFT JOIN sums USING (path) WHERE l.dataset = 'source_table'"""
+
+TOTAL_ADU_SUM_SQL = f"""
+WITH {SOURCE_TABLE_CTE}
+SELECT CAST(coalesce((SELECT sum(adu::HUGEINT) FROM src WHERE valid), 0) AS DECIMAL(38,0)) AS total,
+       (SELECT count(*) FROM src WHERE valid) AS n_summed,
+       (SELECT count(*) FROM src WHERE NOT valid AND NOT blank) AS n_rejected,
+       (SELECT count(*) FROM landed_files WHERE dataset = 'source_table') AS n_files"""
+
+ADU_SUM_PER_VISIT_SQL = f"""
+WITH s AS (SELECT string_split(line, ',') AS f FROM source_table_lines),
+ok AS (SELECT {as_int_sql('f[2]')} AS adu, {as_int_sql('f[3]')} AS ccd_visit_id FROM s WHERE len(f) >= 3)
+SELECT ccd_visit_id, CAST(sum(adu::HUGEINT) AS DECIMAL(38,0)) AS total, count(*) AS n_lines
+FROM ok WHERE adu IS NOT NULL AND ccd_visit_id IS NOT NULL GROUP BY ccd_visit_id"""
+
+WHOLE_FILE_CONTENTS_SQL = """
+WITH per AS (
+  SELECT path, string_agg(line || chr(10), '' ORDER BY line_no) AS content, count(*) AS n_lines
+  FROM source_table_lines GROUP BY path)
+SELECT l.path, coalesce(content, '') AS content, coalesce(n_lines, 0) AS n_lines,
+       length(coalesce(content, '')) AS n_chars
+FROM landed_files l LEFT JOIN per USING (path) WHERE l.dataset = 'source_table'"""
+
+_ALL_LINES = """
+all_lines AS (
+  SELECT 'object_wide' AS dataset, path, modified_at, line_no, line FROM object_wide_lines
+  UNION ALL SELECT 'object', path, modified_at, line_no, line FROM object_lines
+  UNION ALL SELECT 'forced_source', path, modified_at, line_no, line FROM forced_source_lines
+  UNION ALL SELECT 'source_table', path, modified_at, line_no, line FROM source_table_lines)"""
+
+FILE_LINE_STATS_SQL = f"""
+WITH {_ALL_LINES},
+per AS (SELECT path, count(*) AS n_lines, count(*) FILTER (line = '') AS n_blank,
+               count(DISTINCT line) AS n_distinct, sum(length(line) + 1) AS n_chars
+        FROM all_lines GROUP BY path)
+SELECT l.path, l.dataset, coalesce(n_lines, 0) AS n_lines, coalesce(n_blank, 0) AS n_blank,
+       coalesce(n_distinct, 0) AS n_distinct, CAST(coalesce(n_chars, 0) AS BIGINT) AS n_chars
+FROM landed_files l LEFT JOIN per USING (path)"""
+
+INPUT_LINE_COUNTS_SQL = f"""
+WITH {_ALL_LINES},
+per AS (SELECT dataset, path, count(*) AS n, count(*) FILTER (line = '') AS b FROM all_lines GROUP BY ALL)
+SELECT dataset,
+       (SELECT count(*) FROM all_lines a WHERE a.dataset = d.dataset) AS n_lines,
+       (SELECT count(*) FROM all_lines a WHERE a.dataset = d.dataset AND line = '') AS n_blank,
+       count(*) AS n_files,
+       count(*) FILTER (per.path IS NULL) AS n_empty_files
+FROM (SELECT DISTINCT dataset FROM landed_files) d JOIN landed_files l USING (dataset)
+     LEFT JOIN per USING (dataset, path)
+GROUP BY dataset"""
+
+DUPLICATE_LINES_SQL = f"""
+WITH {_ALL_LINES}
+SELECT dataset, line, count(*) AS n_occurrences, count(DISTINCT path) AS n_files
+FROM all_lines WHERE line <> '' GROUP BY dataset, line HAVING count(*) >= 2"""
+
+REDELIVERED_FILES_SQL = f"""
+WITH {_ALL_LINES},
+content AS (
+  SELECT dataset, path, min(modified_at) AS modified_at, count(*) AS n_lines,
+         string_agg(line, chr(10) ORDER BY line_no) AS body
+  FROM all_lines GROUP BY dataset, path),
+ranked AS (
+  SELECT *, first_value(path) OVER (PARTITION BY dataset, n_lines, body ORDER BY modified_at, path) AS original_path
+  FROM content)
+SELECT path, dataset, original_path, n_lines FROM ranked WHERE path <> original_path"""

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans.sql_rules import wide_selection_cte
 from starloom.operators.validity import id_passes, ra_passes, ue1_passes, wide_selection_lines
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import read_landed_files, read_lines
@@ -94,3 +95,31 @@ def selection_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame
     return selection_counts_by_file(
         read_lines(spark, tables_dir, "object_wide"), read_landed_files(spark, tables_dir, "object_wide")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+CATALOG_SELECTION_SQL = f"""
+WITH {wide_selection_cte()}
+SELECT count(*) FILTER (valid AND object_id > 433327840000000) AS n_id,
+       count(*) FILTER (valid AND ra_ps > 90 AND NOT isnan(ra_ps)) AS n_ra,
+       count(*) FILTER (valid AND ue1_sg > 0.17 AND ue1_sg < 0.18) AS n_ue1,
+       count(*) FILTER (NOT valid) AS n_rejected
+FROM wide"""
+
+WIDE_CATALOG_FIELDS_SQL = f"""
+WITH {wide_selection_cte()}
+SELECT path, line_no, object_id, ra_ps, ue1_sg FROM wide WHERE valid"""
+
+SELECTION_COUNTS_PER_FILE_SQL = f"""
+WITH {wide_selection_cte()},
+per AS (
+  SELECT path, count(*) AS n_lines,
+         count(*) FILTER (valid AND object_id > 433327840000000) AS n_id,
+         count(*) FILTER (valid AND ra_ps > 90 AND NOT isnan(ra_ps)) AS n_ra,
+         count(*) FILTER (valid AND ue1_sg > 0.17 AND ue1_sg < 0.18) AS n_ue1,
+         count(*) FILTER (NOT valid) AS n_rejected
+  FROM wide GROUP BY path)
+SELECT l.path, coalesce(n_lines, 0) AS n_lines, coalesce(n_id, 0) AS n_id, coalesce(n_ra, 0) AS n_ra,
+       coalesce(n_ue1, 0) AS n_ue1, coalesce(n_rejected, 0) AS n_rejected
+FROM landed_files l LEFT JOIN per USING (path) WHERE l.dataset = 'object_wide'"""
