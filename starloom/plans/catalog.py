@@ -15,6 +15,7 @@ from starloom.functions.photometry import colour, magnitude
 from starloom.functions.sky import separation_arcsec
 from starloom.operators.latest import earliest_per_key, latest_per_key
 from starloom.operators.validity import WIDE_FIELDS, WIDE_TYPED_FIELDS, object_position_lines, wide_table_lines
+from starloom.plans.sql_rules import DEC_RE, SPECIAL_RE, current_objects_cte, object_versions_cte, wide_table_cte
 from starloom.sources.tables import read_lines
 
 WIDE_COLUMNS = ["object_id", *WIDE_TYPED_FIELDS]
@@ -187,3 +188,82 @@ def wide_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return field_profile(read_lines(spark, tables_dir, "object_wide"))
 
 
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+WIDE_CATALOG_TO_TABLE_SQL = f"""
+WITH {wide_table_cte()}
+SELECT object_id, parent_object_id, ra_ps, decl_ps, extendedness, u_flux_ps, g_flux_ps, r_flux_ps,
+       i_flux_ps, z_flux_ps, y_flux_ps, ue1_sg FROM wide_obj"""
+
+OBJECT_CATALOG_UPSERT_SQL = f"""
+WITH {current_objects_cte()}
+SELECT object_id, ra, decl, parent_id, extendedness, source_path, n_versions FROM cur"""
+
+CURRENT_OBJECTS_TEXT_EXPORT_SQL = f"""
+WITH {current_objects_cte()}
+SELECT object_id, CAST(object_id AS VARCHAR) || ';' || ra_text || ';' || decl_text AS record FROM cur"""
+
+POSITION_REVISIONS_SQL = f"""
+WITH {object_versions_cte()},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY modified_at, path, line_no) AS r_first,
+            row_number() OVER (PARTITION BY object_id ORDER BY modified_at DESC, path DESC, line_no DESC) AS r_last
+  FROM obj_v),
+fl AS (
+  SELECT f.object_id, f.ra AS first_ra, f.decl AS first_decl, l.ra AS last_ra, l.decl AS last_decl
+  FROM (SELECT * FROM ranked WHERE r_first = 1) f JOIN (SELECT * FROM ranked WHERE r_last = 1) l USING (object_id))
+SELECT object_id, first_ra, first_decl, last_ra, last_decl,
+       degrees(2 * asin(sqrt(sin(radians(last_decl - first_decl) / 2) ^ 2
+         + cos(radians(first_decl)) * cos(radians(last_decl)) * sin(radians(last_ra - first_ra) / 2) ^ 2))) * 3600
+         AS shift_arcsec
+FROM fl WHERE first_ra <> last_ra OR first_decl <> last_decl"""
+
+_MORPH = "CASE WHEN extendedness IS NULL THEN 'unknown' WHEN extendedness < 0.5 THEN 'point' ELSE 'extended' END"
+
+EXTENDEDNESS_COUNTS_SQL = f"""
+WITH {wide_table_cte()}
+SELECT {_MORPH} AS morphology, count(*) AS n_objects, avg(abs(ue1_sg)) AS mean_abs_e1
+FROM wide_obj GROUP BY 1"""
+
+ELLIPTICITY_HISTOGRAM_SQL = f"""
+WITH {wide_table_cte()}
+SELECT CAST(floor(CAST(trim(ue1_sg_text) AS DECIMAL(38,18)) * 100) AS INTEGER) AS bin,
+       CAST(floor(CAST(trim(ue1_sg_text) AS DECIMAL(38,18)) * 100) AS INTEGER) / 100.0 AS bin_low, count(*) AS n_objects
+FROM wide_obj WHERE ue1_sg IS NOT NULL GROUP BY 1, 2"""
+
+BRIGHTEST_OBJECTS_SQL = f"""
+WITH {wide_table_cte()}
+SELECT CAST(row_number() OVER (ORDER BY r_flux_ps DESC, object_id) AS INTEGER) AS rank, object_id, r_flux_ps,
+       CASE WHEN r_flux_ps > 0 THEN 31.4 - 2.5 * log10(r_flux_ps) END AS r_mag
+FROM wide_obj WHERE r_flux_ps IS NOT NULL ORDER BY r_flux_ps DESC, object_id LIMIT 100"""
+
+_COLOUR = "CASE WHEN {a} > 0 AND {b} > 0 THEN -2.5 * log10({a} / {b}) END"
+
+COLOR_INDICES_SQL = f"""
+WITH {wide_table_cte()}
+SELECT object_id,
+       {_COLOUR.format(a='u_flux_ps', b='g_flux_ps')} AS u_g, {_COLOUR.format(a='g_flux_ps', b='r_flux_ps')} AS g_r,
+       {_COLOUR.format(a='r_flux_ps', b='i_flux_ps')} AS r_i, {_COLOUR.format(a='i_flux_ps', b='z_flux_ps')} AS i_z
+FROM wide_obj"""
+
+DEBLEND_FAMILIES_SQL = f"""
+WITH {wide_table_cte()}
+SELECT parent_object_id, count(*) AS n_children,
+       parent_object_id IN (SELECT object_id FROM wide_obj) AS parent_in_catalog
+FROM wide_obj WHERE parent_object_id IS NOT NULL GROUP BY parent_object_id"""
+
+WIDE_FIELD_PROFILE_SQL = f"""
+WITH cells AS (
+  SELECT CAST(pos AS INTEGER) AS position, f[pos] AS text
+  FROM (SELECT string_split(line, ',') AS f FROM object_wide_lines WHERE line <> ''),
+       LATERAL (SELECT unnest(range(1, least(len(f), 56) + 1)) AS pos)),
+typed AS (
+  SELECT position, text,
+         CASE WHEN regexp_full_match(text, {DEC_RE}) AND isfinite(try_cast(trim(text) AS DOUBLE))
+              THEN try_cast(trim(text) AS DOUBLE) END AS v
+  FROM cells)
+SELECT position, count(*) AS n_present, count(*) FILTER (text = '') AS n_empty, count(v) AS n_numeric,
+       count(*) FILTER (regexp_full_match(text, {SPECIAL_RE})) AS n_special, min(v) AS min_value, max(v) AS max_value
+FROM typed GROUP BY position"""

@@ -19,6 +19,7 @@ from starloom.functions.photometry import night_of, normal_band
 from starloom.operators.skew import skew_join
 from starloom.operators.validity import forced_measurement_lines, ue1_passes, wide_selection_lines
 from starloom.plans.catalog import current_objects
+from starloom.plans.sql_rules import as_int, current_objects_cte, measurements_cte, visit_rows_cte, wide_selection_cte
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import read_landed_files, read_lines, read_table
 
@@ -243,3 +244,68 @@ def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_landed_files(spark, tables_dir, "forced_source"),
         read_table(spark, tables_dir, "ccd_visit"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+FORCED_SOURCE_TO_TABLE_SQL = f"""
+WITH {measurements_cte()}
+SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, landed_at FROM meas"""
+
+FORCED_VISIT_JOIN_SQL = f"""
+WITH {visit_rows_cte()}
+SELECT * FROM vrows"""
+
+JOIN_EXPORT_CURRENT_OBJECTS_SQL = f"""
+WITH {current_objects_cte()},
+fl AS (
+  SELECT path, line_no, {as_int('f[1]')} AS object_id, f[3] AS psf_flux
+  FROM (SELECT *, string_split(line, ';') AS f FROM forced_source_lines) WHERE len(f) >= 3)
+SELECT path, line_no, object_id, psf_flux, ra, decl FROM fl JOIN cur USING (object_id)"""
+
+FORCED_WITHOUT_OBJECT_SQL = f"""
+WITH {current_objects_cte()}, {measurements_cte()}
+SELECT object_id, count(*) AS n_measurements, count(DISTINCT ccd_visit_id) AS n_visits
+FROM meas WHERE object_id NOT IN (SELECT object_id FROM cur) GROUP BY object_id"""
+
+OBJECTS_WITHOUT_MEASUREMENTS_SQL = f"""
+WITH {current_objects_cte()}, {measurements_cte()}
+SELECT object_id, ra, decl FROM cur WHERE object_id NOT IN (SELECT object_id FROM meas)"""
+
+MEASUREMENTS_PER_OBJECT_SQL = f"""
+WITH {current_objects_cte()}, {measurements_cte()},
+per AS (
+  SELECT m.object_id, count(*) AS n_measurements, count(DISTINCT m.ccd_visit_id) AS n_visits,
+         count(DISTINCT lower(trim(v.band))) AS n_bands
+  FROM meas m LEFT JOIN ccd_visit v USING (ccd_visit_id) GROUP BY m.object_id)
+SELECT object_id, coalesce(n_measurements, 0) AS n_measurements, coalesce(n_visits, 0) AS n_visits,
+       coalesce(n_bands, 0) AS n_bands
+FROM cur LEFT JOIN per USING (object_id)"""
+
+ORPHAN_VISIT_MEASUREMENTS_SQL = f"""
+WITH {measurements_cte()}
+SELECT ccd_visit_id, count(*) AS n_measurements, count(DISTINCT object_id) AS n_objects
+FROM meas WHERE ccd_visit_id NOT IN (SELECT ccd_visit_id FROM ccd_visit) GROUP BY ccd_visit_id"""
+
+SELECTED_OBJECTS_EXPORT_SQL = f"""
+WITH {wide_selection_cte()}, {measurements_cte()}
+SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags,
+       CAST(object_id AS VARCHAR) || ';' || CAST(ccd_visit_id AS VARCHAR) || ';' ||
+       regexp_replace(CAST(psf_flux AS VARCHAR), '\\.0$', '') AS record
+FROM meas WHERE object_id IN (SELECT object_id FROM wide WHERE valid AND ue1_sg > 0.17 AND ue1_sg < 0.18)"""
+
+MEASUREMENTS_BY_NIGHT_TABLE_SQL = f"""
+WITH {visit_rows_cte()}
+SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, coalesce(band, 'unknown') AS band, obs_start,
+       CAST(obs_start - INTERVAL 12 HOUR AS DATE) AS night
+FROM vrows"""
+
+LATE_DELIVERY_REPORT_SQL = f"""
+WITH fv AS (
+  SELECT DISTINCT path, {as_int('f[2]')} AS ccd_visit_id
+  FROM (SELECT path, string_split(line, ';') AS f FROM forced_source_lines) WHERE len(f) >= 2),
+last AS (SELECT path, max(obs_start) AS last_obs FROM fv JOIN ccd_visit USING (ccd_visit_id) GROUP BY path)
+SELECT l.path, l.modified_at, last_obs,
+       (epoch_us(l.modified_at) - epoch_us(last_obs)) / 3.6e9 AS lag_hours,
+       coalesce((epoch_us(l.modified_at) - epoch_us(last_obs)) / 3.6e9 > 168, false) AS late
+FROM landed_files l LEFT JOIN last USING (path) WHERE l.dataset = 'forced_source'"""

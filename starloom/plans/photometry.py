@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions.photometry import magnitude, magnitude_error, night_of, normal_band
 from starloom.operators.skew import skew_join
 from starloom.plans.measurements import MEASUREMENT_KEY, measurements, with_visits
+from starloom.plans.sql_rules import measurements_cte, visit_rows_cte
 from starloom.sources.tables import read_lines, read_table
 
 GROUP = ["object_id", "band"]
@@ -283,3 +284,85 @@ def band_night_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forced_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_bits(measurements(read_lines(spark, tables_dir, "forced_source")))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_W = "vrows WHERE band IS NOT NULL AND psf_flux_err > 0"
+
+CALIBRATED_MAGNITUDES_SQL = f"""
+WITH {visit_rows_cte()}
+SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, band,
+       zero_point - 2.5 * log10(psf_flux) AS mag, (2.5 / ln(10)) * psf_flux_err / psf_flux AS mag_err,
+       psf_flux / psf_flux_err AS snr
+FROM vrows WHERE psf_flux > 0 AND psf_flux_err > 0"""
+
+OBJECT_BAND_FLUX_STATS_SQL = f"""
+WITH {visit_rows_cte()}
+SELECT object_id, band, count(*) AS n, avg(psf_flux) AS mean_flux,
+       sum(psf_flux / psf_flux_err ^ 2) / sum(1 / psf_flux_err ^ 2) AS wmean_flux,
+       stddev_samp(psf_flux) AS std_flux, min(psf_flux) AS min_flux, max(psf_flux) AS max_flux
+FROM {_W} GROUP BY object_id, band"""
+
+_STATS = f"""
+stats AS (
+  SELECT object_id, band, count(*) AS n, sum(psf_flux / psf_flux_err ^ 2) / sum(1 / psf_flux_err ^ 2) AS wmean_flux
+  FROM {_W} GROUP BY object_id, band)"""
+
+VARIABILITY_CHI2_SQL = f"""
+WITH {visit_rows_cte()}, {_STATS}
+SELECT object_id, band, n, sum(((psf_flux - wmean_flux) / psf_flux_err) ^ 2) AS chi2, n - 1 AS dof,
+       sum(((psf_flux - wmean_flux) / psf_flux_err) ^ 2) / (n - 1) AS reduced_chi2
+FROM {_W.replace('vrows', 'vrows JOIN stats USING (object_id, band)')} AND n >= 2
+GROUP BY object_id, band, n"""
+
+VARIABLE_CANDIDATES_SQL = f"""
+WITH chi AS ({VARIABILITY_CHI2_SQL.replace('WITH ', 'WITH ', 1)}),
+q AS (SELECT * FROM chi WHERE n >= 5 AND reduced_chi2 > 10)
+SELECT object_id, count(*) AS n_bands, max(reduced_chi2) AS max_reduced_chi2,
+       arg_min(band, (-reduced_chi2, band)) AS top_band
+FROM q GROUP BY object_id"""
+
+FLUX_OUTLIER_MEASUREMENTS_SQL = f"""
+WITH {visit_rows_cte()}, {_STATS}
+SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, band, wmean_flux,
+       (psf_flux - wmean_flux) / psf_flux_err AS z
+FROM {_W.replace('vrows', 'vrows JOIN stats USING (object_id, band)')} AND n >= 3
+     AND abs((psf_flux - wmean_flux) / psf_flux_err) > 5"""
+
+DETECTION_COUNTS_SQL = f"""
+WITH {visit_rows_cte()}
+SELECT object_id, band, count(*) AS n, count(*) FILTER (psf_flux / psf_flux_err >= 5) AS n_detected,
+       min(obs_start) FILTER (psf_flux / psf_flux_err >= 5) AS first_detected,
+       max(obs_start) FILTER (psf_flux / psf_flux_err >= 5) AS last_detected
+FROM {_W} GROUP BY object_id, band"""
+
+LIGHT_CURVES_SQL = f"""
+WITH {visit_rows_cte()}
+SELECT object_id, band, count(*) AS n_points,
+       list({{'obs_start': obs_start, 'psf_flux': psf_flux, 'psf_flux_err': psf_flux_err,
+              'ccd_visit_id': ccd_visit_id, 'flags': flags}}
+            ORDER BY obs_start, ccd_visit_id, psf_flux, psf_flux_err, flags) AS points
+FROM vrows WHERE band IS NOT NULL GROUP BY object_id, band"""
+
+VISIT_QUALITY_SUMMARY_SQL = f"""
+WITH {measurements_cte()},
+per AS (SELECT ccd_visit_id, count(*) AS n_measurements, count(DISTINCT object_id) AS n_objects,
+               median(psf_flux_err) AS median_err FROM meas GROUP BY ccd_visit_id)
+SELECT ccd_visit_id, lower(trim(band)) AS band, seeing, coalesce(n_measurements, 0) AS n_measurements,
+       coalesce(n_objects, 0) AS n_objects, median_err
+FROM ccd_visit LEFT JOIN per USING (ccd_visit_id)"""
+
+BAND_NIGHT_SUMMARY_SQL = f"""
+WITH {measurements_cte()},
+per AS (SELECT ccd_visit_id, count(*) AS k FROM meas GROUP BY ccd_visit_id)
+SELECT CAST(obs_start - INTERVAL 12 HOUR AS DATE) AS night, coalesce(lower(trim(band)), 'unknown') AS band,
+       count(DISTINCT visit_id) AS n_visits, count(*) AS n_ccd_visits, avg(seeing) AS mean_seeing,
+       coalesce(sum(k), 0) AS n_measurements
+FROM ccd_visit LEFT JOIN per USING (ccd_visit_id) GROUP BY 1, 2"""
+
+FORCED_FLAG_SUMMARY_SQL = f"""
+WITH {measurements_cte()},
+bits AS (SELECT object_id, b FROM meas, range(0, 31) t(b) WHERE (flags >> b) & 1 = 1)
+SELECT CAST(b AS INTEGER) AS bit, count(*) AS n_measurements, count(DISTINCT object_id) AS n_objects
+FROM bits GROUP BY b"""

@@ -75,3 +75,75 @@ def join_side_cte(name: str, table: str, payload: dict[str, int]) -> str:
     {name} AS (
       SELECT path, line_no, line, f[1] AS deep_source_id{cols}
       FROM (SELECT *, string_split(line, ';') AS f FROM {table}) WHERE len(f) >= 3)"""
+
+
+def wide_table_cte() -> str:
+    """`wide_obj`: typed wide catalog, latest valid line per object (exactly 56 fields)."""
+    typed = {
+        "parent_object_id": 2, "ra_ps": 3, "decl_ps": 5, "extendedness": 9, "u_flux_ps": 10, "g_flux_ps": 16,
+        "r_flux_ps": 22, "i_flux_ps": 28, "z_flux_ps": 34, "y_flux_ps": 40, "ue1_sg": 55,
+    }
+    checks = " AND ".join(empty_or_number(f"f[{p}]") for p in typed.values())
+    cols = []
+    for name, p in typed.items():
+        if name == "parent_object_id":
+            cols.append(f"{as_int(f'f[{p}]')} AS {name}")
+        else:
+            cols.append(
+                f"CASE WHEN isfinite(try_cast(trim(f[{p}]) AS DOUBLE)) THEN try_cast(trim(f[{p}]) AS DOUBLE) END AS {name}"
+            )
+    return f"""
+    wt0 AS (SELECT *, string_split(line, ',') AS f FROM object_wide_lines),
+    wt1 AS (SELECT *, {as_int('f[1]')} AS object_id, f[55] AS ue1_sg_text, {', '.join(cols)}
+            FROM wt0 WHERE len(f) = 56 AND {is_int('f[1]')} AND {checks}),
+    wide_obj AS (
+      SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY modified_at DESC, path DESC, line_no DESC) AS rn
+        FROM wt1) WHERE rn = 1)"""
+
+
+def object_versions_cte() -> str:
+    """`obj_v`: valid object-export lines with integer id and finite position."""
+    return f"""
+    ov0 AS (SELECT *, string_split(line, ';') AS f FROM object_lines),
+    obj_v AS (
+      SELECT path, line_no, modified_at, {as_int('f[1]')} AS object_id,
+             {as_finite('f[2]')} AS ra, {as_finite('f[3]')} AS decl, f[2] AS ra_text, f[3] AS decl_text,
+             CASE WHEN len(f) >= 4 THEN {as_int('f[4]')} END AS parent_id,
+             CASE WHEN len(f) >= 5 THEN {as_int('f[5]', 'INTEGER')} END AS extendedness
+      FROM ov0 WHERE len(f) >= 3 AND {is_int('f[1]')} AND {is_finite_decimal('f[2]')} AND {is_finite_decimal('f[3]')})"""
+
+
+def current_objects_cte() -> str:
+    """`cur`: per object the latest valid object line, with n_versions."""
+    return object_versions_cte() + """,
+    cur AS (
+      SELECT object_id, ra, decl, parent_id, extendedness, path AS source_path, n_versions, ra_text, decl_text FROM (
+        SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY modified_at DESC, path DESC, line_no DESC) AS rn,
+               count(*) OVER (PARTITION BY object_id) AS n_versions
+        FROM obj_v) WHERE rn = 1)"""
+
+
+def measurements_cte() -> str:
+    """`meas`: distinct valid forced measurements with their earliest landing."""
+    return f"""
+    fm0 AS (SELECT *, string_split(line, ';') AS f FROM forced_source_lines),
+    fm1 AS (
+      SELECT modified_at, {as_int('f[1]')} AS object_id, {as_int('f[2]')} AS ccd_visit_id,
+             {as_finite('f[3]')} AS psf_flux, {as_finite('f[4]')} AS psf_flux_err,
+             {as_int('f[5]', 'INTEGER')} AS flags
+      FROM fm0 WHERE len(f) >= 5),
+    meas AS (
+      SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, min(modified_at) AS landed_at
+      FROM fm1 WHERE object_id IS NOT NULL AND ccd_visit_id IS NOT NULL AND psf_flux IS NOT NULL
+                 AND psf_flux_err IS NOT NULL AND flags IS NOT NULL
+      GROUP BY ALL)"""
+
+
+def visit_rows_cte() -> str:
+    """`vrows`: measurements of known CCD visits with band (lower, trimmed) and visit columns."""
+    return measurements_cte() + """,
+    vrows AS (
+      SELECT m.object_id, m.ccd_visit_id, lower(trim(v.band)) AS band, v.obs_start, v.seeing, v.zero_point,
+             m.psf_flux, m.psf_flux_err, m.flags
+      FROM meas m JOIN ccd_visit v USING (ccd_visit_id))"""

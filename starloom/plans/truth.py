@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.catalog import morphology, wide_objects
+from starloom.plans.sql_rules import wide_table_cte
 from starloom.sources.tables import read_lines, read_table
 
 
@@ -45,3 +46,19 @@ def truth_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def truth_extendedness_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_vs_morphology(read_table(spark, tables_dir, "object_truth"), wide_objects(read_lines(spark, tables_dir, "object_wide")))
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+TRUTH_LABEL_CONFLICTS_SQL = """
+SELECT object_id, list_sort(list(DISTINCT upper(trim(spec_class)))) AS classes, count(*) AS n_rows
+FROM object_truth GROUP BY object_id HAVING count(DISTINCT upper(trim(spec_class))) >= 2"""
+
+TRUTH_EXTENDEDNESS_CONFUSION_SQL = f"""
+WITH {wide_table_cte()},
+labels AS (SELECT DISTINCT object_id, upper(trim(spec_class)) AS spec_class FROM object_truth)
+SELECT spec_class,
+       CASE WHEN w.object_id IS NULL THEN 'missing' WHEN extendedness IS NULL THEN 'unknown'
+            WHEN extendedness < 0.5 THEN 'point' ELSE 'extended' END AS morphology,
+       count(*) AS n_objects
+FROM labels LEFT JOIN wide_obj w USING (object_id) GROUP BY 1, 2"""
