@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,8 +10,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starloom") -> SparkSession:
-    """A local session configured like the cluster jobs expect (UTC, ANSI, AQE, no UI)."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "starloom", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session configured like the cluster jobs expect (UTC, ANSI, AQE, no UI).
+
+    A cluster names its shared checkpoint folder in spark.checkpoint.dir; a local session
+    gets a fresh folder of its own unless one is given."""
+    if checkpoint_dir is None:
+        checkpoint_dir = tempfile.mkdtemp(prefix="starloom-checkpoints-")
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -23,6 +30,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starl
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(CHECKPOINT_CONF, checkpoint_dir)
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -32,22 +40,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "starl
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Jobs cut long lineages by writing there, so a lost executor only loses work since
-    the last cut. The setting is read from the session; a local folder is chosen only
-    when the session has none, which happens in tests and local runs.
+    Jobs cut long lineages by writing there, so a lost executor only loses work since the
+    last cut. The setting is read from the session; only a session without one (a local
+    run) gets a fresh local folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        base = os.environ.get("TMPDIR", "/tmp")
-        root = os.path.join(base, f"starloom-checkpoints-{uuid.uuid4().hex}")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = tempfile.mkdtemp(prefix="starloom-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the shared checkpoint folder for one job's intermediate table."""
+    """A fresh, unique path under the shared checkpoint folder for one job's intermediate data."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
