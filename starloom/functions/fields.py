@@ -53,34 +53,51 @@ def is_long(text: Column) -> Column:
     return as_long(text).isNotNull()
 
 
-def is_decimal_text(text: Column) -> Column:
-    """True for plain decimal notation (sign, fraction, exponent), never for NaN or infinities."""
-    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
+# Spark's text-to-double cast follows Java and also takes type suffixes (1d, 2f) and hex
+# floats (0x1p3); a number here never contains these letters.
+_FOREIGN_LETTERS = "[dDfFxXpP]"
 
 
-def is_special_text(text: Column) -> Column:
-    """True for NaN or an infinity, in any case."""
-    return F.coalesce(text.rlike(SPECIAL_PATTERN), F.lit(False))
+def _cast_double(text: Column) -> Column:
+    return text.try_cast("double")
+
+
+def _finite(value: Column) -> Column:
+    """True for finite values (NaN * 0 and infinity * 0 are NaN), NULL for NULL."""
+    return (value * F.lit(0.0)) == F.lit(0.0)
+
+
+def as_finite_double(text: Column) -> Column:
+    """Text as a double when it is a finite decimal number (sign, fraction, exponent,
+    surrounding spaces), else NULL; NaN, infinities, quotes and suffixes are not."""
+    value = F.when(~text.rlike(_FOREIGN_LETTERS), _cast_double(text))
+    return F.when(_finite(value), value)
+
+
+def as_double(text: Column) -> Column:
+    """Text as a double when it is a number in the broad sense (decimal notation or a
+    NaN/infinity spelling in any case), else NULL."""
+    value = _cast_double(text)
+    return F.when(~_finite(value) | ~text.rlike(_FOREIGN_LETTERS), value)
 
 
 def is_number_text(text: Column) -> Column:
     """A number in the broad sense: decimal notation or a NaN/infinity spelling."""
-    return is_decimal_text(text) | is_special_text(text)
+    return F.coalesce(as_double(text).isNotNull(), F.lit(False))
 
 
-def as_double(text: Column) -> Column:
-    """Text as a double when it is a number in the broad sense, else NULL."""
-    return F.when(is_number_text(text), text.try_cast("double"))
+def is_decimal_text(text: Column) -> Column:
+    """True for plain decimal notation, never for NaN or infinity spellings."""
+    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def as_finite_double(text: Column) -> Column:
-    """Text as a double when it is a finite decimal number, else NULL."""
-    value = F.when(is_decimal_text(text), text.try_cast("double"))
-    return F.when(is_finite(value), value)
+def is_special_text(text: Column) -> Column:
+    """True for NaN or an infinity spelling, in any case."""
+    return F.coalesce(text.rlike(SPECIAL_PATTERN), F.lit(False))
 
 
 def is_finite(value: Column) -> Column:
-    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+    return F.coalesce(_finite(value), F.lit(False))
 
 
 def empty_or(text: Column, rule: Column) -> Column:
@@ -88,11 +105,6 @@ def empty_or(text: Column, rule: Column) -> Column:
     return (text == F.lit("")) | rule
 
 
-def default_if_empty(text: Column, value: Column, default: float | None) -> Column:
-    """The parsed value, or `default` where the field text is empty (None keeps NULL)."""
-    return F.when(text == F.lit(""), F.lit(default).cast("double")).otherwise(value)
-
-
 def finite_or_null(value: Column) -> Column:
     """NaN and infinities become NULL."""
-    return F.when(is_finite(value), value)
+    return F.when(_finite(value), value)

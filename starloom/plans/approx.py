@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.validity import forced_measurement_lines, join_lines
 from starloom.plans.measurements import measurements, with_visits
 from starloom.sources.tables import read_lines, read_table
+from starloom.operators.rows import keep_valid
 
 # Relative standard deviations of the HyperLogLog++ sketches: 0.8% per visit (5% bound)
 # and 0.4% overall (2% bound), leaving more than four standard deviations of margin.
@@ -24,7 +25,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def valid_ids(forced_lines: DataFrame) -> DataFrame:
-    return forced_measurement_lines(forced_lines).where(F.col("valid")).select("object_id", "ccd_visit_id")
+    return keep_valid(forced_measurement_lines(forced_lines), ["object_id", "ccd_visit_id"])
 
 
 def distinct_objects_per_visit(forced_lines: DataFrame, rsd: float = PER_VISIT_RSD) -> DataFrame:
@@ -53,7 +54,7 @@ def heavy_hitters(forced_lines: DataFrame, report_share: float = 0.0075) -> Data
     Counts per key are merged map-side; the total comes from a scalar subquery over the
     same lines, so the threshold is applied without collecting anything. A share of 0.75%
     reports every key above 1% and none below 0.5%."""
-    keyed = join_lines(forced_lines, {}).where(F.col("valid")).select("deep_source_id")
+    keyed = keep_valid(join_lines(forced_lines, {}), ["deep_source_id"])
     total = keyed.select(F.count(F.lit(1))).scalar()
     counts = keyed.groupBy("deep_source_id").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= total * F.lit(report_share)).select(

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.fields import field, is_decimal_text, is_finite, is_special_text, split_line
+from starloom.functions.fields import as_finite_double, field, is_special_text, split_line
 from starloom.functions.photometry import colour, magnitude
 from starloom.functions.sky import separation_arcsec
 from starloom.operators.latest import earliest_per_key, latest_per_key
 from starloom.operators.validity import WIDE_FIELDS, WIDE_TYPED_FIELDS, object_position_lines, wide_table_lines
 from starloom.plans.sql_rules import DEC_RE, SPECIAL_RE, current_objects_cte, object_versions_cte, wide_table_cte
 from starloom.sources.tables import read_lines
+from starloom.operators.rows import keep_valid
 
 WIDE_COLUMNS = ["object_id", *WIDE_TYPED_FIELDS]
 BANDS = ["u", "g", "r", "i", "z", "y"]
@@ -28,7 +29,7 @@ def wide_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed wide catalog, one row per object from its latest valid line.
 
     With keep_text the raw text of field 55 rides along as `ue1_sg_text`."""
-    parsed = wide_table_lines(lines).where(F.col("valid"))
+    parsed = keep_valid(wide_table_lines(lines))
     payload = list(WIDE_TYPED_FIELDS)
     if keep_text:
         parsed = parsed.withColumn("ue1_sg_text", field(split_line("line", ",", WIDE_FIELDS + 1), 55))
@@ -39,7 +40,7 @@ def wide_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
 
 def current_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Merged object export: per object the latest valid delivery, with its number of valid lines."""
-    parsed = object_position_lines(lines).where(F.col("valid"))
+    parsed = keep_valid(object_position_lines(lines))
     payload = ["ra", "decl", "parent_id", "extendedness"] + (["ra_text", "decl_text"] if keep_text else [])
     latest = latest_per_key(parsed, ["object_id"], LATEST_ORDER, payload, count_as="n_versions")
     extra = ["ra_text", "decl_text"] if keep_text else []
@@ -48,7 +49,7 @@ def current_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
 
 def revised_positions(lines: DataFrame) -> DataFrame:
     """Objects whose first delivered position differs from the current one, and by how much."""
-    parsed = object_position_lines(lines).where(F.col("valid"))
+    parsed = keep_valid(object_position_lines(lines))
     first = earliest_per_key(parsed, ["object_id"], LATEST_ORDER, ["ra", "decl"]).select(
         "object_id", F.col("ra").alias("first_ra"), F.col("decl").alias("first_decl")
     )
@@ -125,8 +126,7 @@ def field_profile(lines: DataFrame, width: int = WIDE_FIELDS) -> DataFrame:
     cells = lines.where(F.col("line") != F.lit("")).select(
         F.posexplode(F.slice(split_line("line", ","), 1, width)).alias("pos", "text")
     )
-    value = F.when(is_decimal_text(F.col("text")), F.col("text").try_cast("double"))
-    finite = F.when(is_finite(value), value)
+    finite = as_finite_double(F.col("text"))
     cells = cells.select((F.col("pos") + 1).cast("int").alias("position"), "text", finite.alias("v"))
     return cells.groupBy("position").agg(
         F.count(F.lit(1)).alias("n_present"),

@@ -19,17 +19,18 @@ from starloom.operators.validity import join_lines
 from starloom.plans.sql_rules import join_side_cte
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import read_lines
+from starloom.operators.rows import keep_rejected, keep_valid
 
 KEY = "deep_source_id"
 EXPORT_COLUMNS = [KEY, "psf_flux", "ra", "decl"]
 
 
 def forced_keyed(forced_lines: DataFrame) -> DataFrame:
-    return join_lines(forced_lines, {"psf_flux": 3}).where(F.col("valid")).select(KEY, "psf_flux")
+    return keep_valid(join_lines(forced_lines, {"psf_flux": 3}), [KEY, "psf_flux"])
 
 
 def objects_keyed(object_lines: DataFrame) -> DataFrame:
-    return join_lines(object_lines, {"ra": 2, "decl": 3}).where(F.col("valid")).select(KEY, "ra", "decl")
+    return keep_valid(join_lines(object_lines, {"ra": 2, "decl": 3}), [KEY, "ra", "decl"])
 
 
 def record(cols=EXPORT_COLUMNS, sep: str = ";"):
@@ -87,9 +88,7 @@ def run_join_export(
     n_joined = int(observation.get["n"])
     spark = forced_lines.sparkSession
     preview = [r["value"] for r in spark.read.text(records_out).limit(3).collect()]
-    rejected = join_lines(forced_lines, {}).where(~F.col("valid")).unionByName(
-        join_lines(object_lines, {}).where(~F.col("valid"))
-    )
+    rejected = keep_rejected(join_lines(forced_lines, {})).unionByName(keep_rejected(join_lines(object_lines, {})))
     write_set_aside(rejected, rejected_out)
     return JoinExportReport(
         n_forced_lines=forced_lines.count(), n_object_lines=object_lines.count(), n_joined=n_joined, preview=preview

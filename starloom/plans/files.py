@@ -19,6 +19,7 @@ from starloom.plans.sql_rules import SOURCE_TABLE_CTE
 from starloom.plans.sql_rules import as_int as as_int_sql
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import LINE_TABLES, read_landed_files, read_lines, read_table
+from starloom.operators.rows import keep_rejected
 
 EXACT = "decimal(38,0)"
 REPORT_TEXT = ": sum of values 2d field = "
@@ -30,12 +31,7 @@ def _zero_exact():
 
 def file_totals(lines: DataFrame, files: DataFrame) -> DataFrame:
     """path, total (exact, never wrapping) and the report line, one row per listed file."""
-    sums = (
-        source_table_lines(lines)
-        .where(F.col("valid"))
-        .groupBy("path")
-        .agg(F.sum(F.col("adu").cast(EXACT)).alias("total"))
-    )
+    sums = source_table_lines(lines).groupBy("path").agg(F.sum(F.col("adu").cast(EXACT)).alias("total"))
     total = F.coalesce(F.col("total"), _zero_exact()).cast(EXACT)
     return (
         files.select("path")
@@ -180,7 +176,7 @@ def run_file_sums(lines: DataFrame, files: DataFrame, report_out: str, rejected_
     small shuffle, so no file is ever held in memory."""
     totals = file_totals(lines, files)
     write_lines(totals, "report", report_out)
-    rejected = source_table_lines(lines).where(F.col("reason").isNotNull())
+    rejected = keep_rejected(source_table_lines(lines))
     write_set_aside(rejected, rejected_out)
     return FileSumsReport(n_files=files.count())
 

@@ -20,6 +20,7 @@ from starloom.operators.validity import forced_measurement_lines
 from starloom.plans.measurements import MEASUREMENT_KEY
 from starloom.plans.sql_rules import as_finite, as_int
 from starloom.sources.tables import read_landed_files, read_lines
+from starloom.operators.rows import keep_valid
 
 DEFAULT_CUTOFF = "2026-06-01 00:00:00"
 ROW_COLUMNS = ["path", "line_no", *MEASUREMENT_KEY]
@@ -27,7 +28,7 @@ ROW_COLUMNS = ["path", "line_no", *MEASUREMENT_KEY]
 
 def parsed_rows(lines: DataFrame) -> DataFrame:
     """Valid forced lines as typed rows with their path and line number, repeats kept."""
-    return forced_measurement_lines(lines).where(F.col("valid")).select(*ROW_COLUMNS)
+    return keep_valid(forced_measurement_lines(lines), ROW_COLUMNS)
 
 
 def landed_after(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -22,6 +22,7 @@ from starloom.plans.catalog import current_objects
 from starloom.plans.sql_rules import as_int, current_objects_cte, measurements_cte, visit_rows_cte, wide_selection_cte
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import read_landed_files, read_lines, read_table
+from starloom.operators.rows import keep_rejected, keep_rows, keep_valid
 
 MEASUREMENT_KEY = ["object_id", "ccd_visit_id", "psf_flux", "psf_flux_err", "flags"]
 VISIT_COLUMNS = ["band", "obs_start", "seeing", "zero_point"]
@@ -32,8 +33,7 @@ SCIENTIFIC = r"^(-?)(\d+)\.?(\d*)E(-?\d+)$"
 def measurements(forced_lines: DataFrame) -> DataFrame:
     """Distinct valid measurements with landed_at = earliest landing among their lines."""
     return (
-        forced_measurement_lines(forced_lines)
-        .where(F.col("valid"))
+        keep_valid(forced_measurement_lines(forced_lines), [*MEASUREMENT_KEY, "modified_at"])
         .groupBy(*MEASUREMENT_KEY)
         .agg(F.min("modified_at").alias("landed_at"))
     )
@@ -130,9 +130,7 @@ def selected_measurements(wide_lines: DataFrame, forced_lines: DataFrame, **skew
     """Measurements of objects whose wide-catalog lines pass the ellipticity open range,
     with a semicolon record of ids and flux."""
     selected = (
-        wide_selection_lines(wide_lines)
-        .where(F.col("valid") & ue1_passes())
-        .select("object_id")
+        keep_rows(wide_selection_lines(wide_lines), F.col("valid") & ue1_passes(), ["object_id"])
         .distinct()
     )
     meas = measurements(forced_lines).select(*MEASUREMENT_KEY)
@@ -169,7 +167,7 @@ def lateness(forced_lines: DataFrame, files: DataFrame, ccd_visit: DataFrame, la
 def write_measurements(forced_lines: DataFrame, table_out: str, rejected_out: str) -> None:
     """Write the typed measurement table and set invalid lines aside (path, line_no, line)."""
     measurements(forced_lines).write.mode("errorifexists").parquet(table_out)
-    write_set_aside(forced_measurement_lines(forced_lines).where(~F.col("valid")), rejected_out)
+    write_set_aside(keep_rejected(forced_measurement_lines(forced_lines)), rejected_out)
 
 
 def write_selected_export(wide_lines: DataFrame, forced_lines: DataFrame, out: str) -> None:

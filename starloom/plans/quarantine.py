@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.validity import join_lines, source_table_lines, wide_selection_lines
 from starloom.plans.sql_rules import SOURCE_TABLE_CTE, wide_selection_cte
 from starloom.sources.tables import read_lines
+from starloom.operators.rows import keep_rejected
 
 RULES = {
     "object_wide": wide_selection_lines,
@@ -26,9 +27,7 @@ RULES = {
 
 def set_aside(dataset: str, lines: DataFrame) -> DataFrame:
     judged = RULES[dataset](lines)
-    return judged.where(F.col("reason").isNotNull()).select(
-        F.lit(dataset).alias("dataset"), "path", "line_no", "line", "reason"
-    )
+    return keep_rejected(judged).select(F.lit(dataset).alias("dataset"), "path", "line_no", "line", "reason")
 
 
 def line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

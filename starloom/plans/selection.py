@@ -17,6 +17,7 @@ from starloom.plans.sql_rules import wide_selection_cte
 from starloom.operators.validity import id_passes, ra_passes, ue1_passes, wide_selection_lines
 from starloom.sinks.text import write_lines, write_set_aside
 from starloom.sources.tables import read_landed_files, read_lines
+from starloom.operators.rows import keep_rejected, keep_rows, keep_valid
 
 
 def _count_exprs():
@@ -36,11 +37,7 @@ def selection_counts(lines: DataFrame) -> DataFrame:
 
 def wide_fields(lines: DataFrame) -> DataFrame:
     """Typed id, right ascension and ellipticity of every valid line (-1 for empty)."""
-    return (
-        wide_selection_lines(lines)
-        .where(F.col("valid"))
-        .select("path", "line_no", "object_id", "ra_ps", "ue1_sg")
-    )
+    return keep_valid(wide_selection_lines(lines), ["path", "line_no", "object_id", "ra_ps", "ue1_sg"])
 
 
 def selection_counts_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -74,9 +71,9 @@ def run_catalog_selection(lines: DataFrame, ids_out: str, rejected_out: str) ->
     observation = Observation("catalog_selection")
     parsed = wide_selection_lines(lines)
     observed = parsed.observe(observation, *_count_exprs())
-    write_lines(observed.where(F.col("valid") & id_passes()), F.col("object_id"), ids_out)
+    write_lines(keep_rows(observed, F.col("valid") & id_passes(), ["object_id"]), F.col("object_id"), ids_out)
     counts = observation.get
-    write_set_aside(parsed.where(~F.col("valid")), rejected_out)
+    write_set_aside(keep_rejected(parsed), rejected_out)
     return SelectionReport(**{k: int(counts[k]) for k in ("n_id", "n_ra", "n_ue1", "n_rejected")})
 
 

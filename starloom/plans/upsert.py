@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.validity import object_position_lines
 from starloom.sinks.text import write_set_aside
+from starloom.operators.rows import keep_rejected, keep_valid
 
 ORDER = ["modified_at", "path", "line_no"]
 PAYLOAD = ["ra", "decl", "parent_id", "extendedness"]
@@ -53,7 +54,7 @@ def upsert_objects(spark: SparkSession, lines: DataFrame, table_dir: str) -> str
     judged = object_position_lines(lines)
     log = _read(spark, f"{table_dir}/merged")
     fresh = judged if log is None else judged.join(log.select("path", "line_no"), ["path", "line_no"], "left_anti")
-    fresh_valid = fresh.where(F.col("valid"))
+    fresh_valid = keep_valid(fresh)
     if fresh_valid.limit(1).count() == 0:
         return None
     batch = uuid.uuid4().hex
@@ -74,7 +75,7 @@ def upsert_objects(spark: SparkSession, lines: DataFrame, table_dir: str) -> str
         "object_id", *[winner[c].alias(c) for c in (*ORDER, *PAYLOAD)], count.cast("bigint").alias("n_versions")
     ).withColumn("source_path", F.col("path"))
     snapshot.write.mode("errorifexists").parquet(f"{table_dir}/snapshots/batch={batch}")
-    write_set_aside(fresh.where(~F.col("valid")), f"{table_dir}/ignored/batch={batch}")
+    write_set_aside(keep_rejected(fresh), f"{table_dir}/ignored/batch={batch}")
     fresh.select("path", "line_no", F.lit(batch).alias("batch"), F.current_timestamp().alias("committed_at")).write.mode(
         "append"
     ).parquet(f"{table_dir}/merged")
