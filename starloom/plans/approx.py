@@ -17,9 +17,9 @@ from starloom.sources.tables import read_lines, read_table
 from starloom.operators.rows import keep_valid
 
 # Relative standard deviations of the HyperLogLog++ sketches: 0.8% per visit (5% bound)
-# and 0.4% overall (2% bound), leaving more than four standard deviations of margin.
+# and 0.57% overall (2% bound), leaving 3.5 standard deviations or more of margin.
 PER_VISIT_RSD = 0.01
-TOTAL_RSD = 0.005
+TOTAL_RSD = 0.007
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 

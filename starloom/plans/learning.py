@@ -75,9 +75,13 @@ class ClassifierReport:
     star_accuracy: float
 
 
-def classify(objects: DataFrame, truth: DataFrame, seed: int = 7, n_trees: int = 200) -> tuple[DataFrame, DataFrame]:
-    """Predicted class and P(STAR) for every object; also returns the held-out evaluation rows."""
-    feats = features(objects)
+def classify(objects: DataFrame, truth: DataFrame, seed: int = 7, n_trees: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Predicted class and P(STAR) for every object; also returns the held-out evaluation rows.
+
+    The feature table is checkpointed once, so training and scoring read it instead of
+    parsing the catalog twice."""
+    checkpoint_root(objects.sparkSession)
+    feats = features(objects).checkpoint()
     labels = majority_labels(truth)
     held = held_out_ids(truth)
     train = classifier_training_rows(feats, truth)
@@ -122,11 +126,12 @@ def redshift_targets(truth: DataFrame) -> DataFrame:
     return good.groupBy("object_id").agg(F.avg("redshift").alias("z"))
 
 
-def photo_z(objects: DataFrame, truth: DataFrame, seed: int = 11, n_trees: int = 200) -> tuple[DataFrame, DataFrame]:
+def photo_z(objects: DataFrame, truth: DataFrame, seed: int = 11, n_trees: int = 80) -> tuple[DataFrame, DataFrame]:
     """Redshift estimates for extended objects; also returns the held-out evaluation rows."""
-    extended = objects.where(F.col("extendedness") >= 0.5)
+    checkpoint_root(objects.sparkSession)
     any_flux = F.coalesce(*[F.col(f"{b}_flux_ps") for b in BANDS]).isNotNull()
-    feats = features(extended)
+    extended = objects.where(F.col("extendedness") >= 0.5).withColumn("_has_flux", any_flux).checkpoint()
+    feats = features(extended.drop("_has_flux"))
     names = feature_names(feats)
     targets = redshift_targets(truth)
     held = held_out_ids(truth)
@@ -134,8 +139,7 @@ def photo_z(objects: DataFrame, truth: DataFrame, seed: int = 11, n_trees: int =
     assembler = VectorAssembler(inputCols=names, outputCol="x")
     forest = RandomForestRegressor(featuresCol="x", labelCol="z", numTrees=n_trees, maxDepth=10, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(train)
-    flagged = extended.select("object_id", any_flux.alias("_has_flux"))
-    scored = model.transform(feats).join(flagged, "object_id")
+    scored = model.transform(feats).join(extended.select("object_id", "_has_flux"), "object_id")
     z_pred = F.when(F.col("_has_flux"), F.greatest(F.col("prediction"), F.lit(0.0)))
     out = scored.select("object_id", z_pred.cast("double").alias("z_pred"))
     evaluation = out.where(F.col("z_pred").isNotNull()).join(held, "object_id").join(targets, "object_id")
