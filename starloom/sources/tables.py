@@ -43,17 +43,37 @@ def read_landed_files(spark: SparkSession, tables_dir: str, dataset: str | None
     return files
 
 
+def _plain_path(uri: F.Column) -> F.Column:
+    """A file URI as Spark reports it, decoded to the path as named (spaces, '+', '%' kept)."""
+    single = F.regexp_replace(uri, "^file:///", "file:/")
+    return F.url_decode(F.regexp_replace(single, r"\+", "%2B"))
+
+
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Raw delimited text files as line rows (path, modified_at, line_no, line).
 
     Splittable line reading: a large file is read by many tasks, so memory does not
     depend on file size. Line numbers are not known to a split reader and are NULL;
-    blank lines are kept.
+    blank lines are kept. Paths are decoded to the names the files carry.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     return reader.text(path).select(
-        F.col("_metadata.file_path").alias("path"),
+        _plain_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+def list_text_files(spark: SparkSession, path: str, dataset: str, recursive: bool = False) -> DataFrame:
+    """Every file of a raw text folder (path, dataset, modified_at), empty files included.
+
+    Empty files produce no lines, so they are taken from the file listing Spark makes
+    for the scan (one name per file, as Spark's own file index holds); landing times
+    come from the lines of non-empty files and are NULL for empty ones.
+    """
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    names = reader.text(path).inputFiles()
+    listed = spark.createDataFrame([(n,) for n in names], "uri string").select(_plain_path(F.col("uri")).alias("path"))
+    times = read_text_lines(spark, path, recursive).groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    return listed.join(times, "path", "left").select("path", F.lit(dataset).alias("dataset"), "modified_at")
