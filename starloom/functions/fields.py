@@ -49,6 +49,20 @@ def as_int(text: Column) -> Column:
     return text.try_cast("int")
 
 
+def as_unsigned_long(text: Column) -> Column:
+    """Digits only (leading zeros and surrounding spaces allowed, no sign) as a 64-bit integer."""
+    return F.when(~text.rlike("[+-]"), text.try_cast("bigint"))
+
+
+def as_unsigned_int(text: Column) -> Column:
+    return F.when(~text.rlike("[+-]"), text.try_cast("int"))
+
+
+def as_plus_long(text: Column) -> Column:
+    """An integer with an optional leading '+' (no minus), leading zeros and spaces allowed."""
+    return F.when(~text.contains("-"), text.try_cast("bigint"))
+
+
 def is_long(text: Column) -> Column:
     return as_long(text).isNotNull()
 

@@ -23,6 +23,9 @@ from starloom.functions.fields import (
     as_finite_double,
     as_int,
     as_long,
+    as_plus_long,
+    as_unsigned_int,
+    as_unsigned_long,
     empty_or,
     field,
     finite_or_null,
@@ -69,19 +72,20 @@ def _reason(line, short, bad) -> F.Column:
 def wide_selection_lines(lines: DataFrame, missing_value: float | None = -1.0) -> DataFrame:
     """Rule of the catalog selection on the wide catalog.
 
-    Valid: at least 55 comma fields, field 1 an integer, fields 3 and 55 empty or a number
+    Valid: at least 55 comma fields, field 1 an integer (optional '+', no minus), fields 3
+    and 55 empty or a number
     (NaN and infinity spellings included). Adds object_id, ra_ps and ue1_sg, with
     `missing_value` for an empty measurement.
     """
     p = F.col("_parts")
     f1, f3, f55 = field(p, 1), field(p, 3), field(p, 55)
     short = n_fields(p) < WIDE_MIN_FIELDS
-    good = is_long(f1) & empty_or(f3, is_number_text(f3)) & empty_or(f55, is_number_text(f55))
+    good = as_plus_long(f1).isNotNull() & empty_or(f3, is_number_text(f3)) & empty_or(f55, is_number_text(f55))
     return (
         lines.withColumn("_parts", split_line("line", ",", WIDE_MIN_FIELDS + 1))
         .withColumn("valid", ~short & good)
         .withColumn("reason", _reason(F.col("line"), short, ~good))
-        .withColumn("object_id", F.when(F.col("valid"), as_long(f1)))
+        .withColumn("object_id", F.when(F.col("valid"), as_plus_long(f1)))
         .withColumn("ra_ps", F.when(F.col("valid"), _measure(f3, missing_value)))
         .withColumn("ue1_sg", F.when(F.col("valid"), _measure(f55, missing_value)))
         .drop("_parts")
@@ -169,10 +173,10 @@ def source_table_lines(lines: DataFrame) -> DataFrame:
 
 def forced_measurement_lines(lines: DataFrame) -> DataFrame:
     """Rule of the typed forced photometry: at least 5 semicolon fields, fields 1, 2 and 5
-    integers, fields 3 and 4 finite decimal numbers (no NaN, infinity, empty or quotes)."""
+    unsigned integers, fields 3 and 4 finite decimal numbers (no NaN, infinity, empty or quotes)."""
     p = F.col("_parts")
     short = n_fields(p) < 5
-    object_id, visit, flags = as_long(field(p, 1)), as_long(field(p, 2)), as_int(field(p, 5))
+    object_id, visit, flags = as_unsigned_long(field(p, 1)), as_unsigned_long(field(p, 2)), as_unsigned_int(field(p, 5))
     flux, err = as_finite_double(field(p, 3)), as_finite_double(field(p, 4))
     parsed = (
         lines.withColumn("_parts", split_line("line", ";", 6))

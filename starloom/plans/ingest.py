@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starloom.operators.validity import forced_measurement_lines
 from starloom.plans.measurements import MEASUREMENT_KEY
-from starloom.plans.sql_rules import as_finite, as_int
+from starloom.plans.sql_rules import as_digits, as_finite
 from starloom.sources.tables import read_landed_files, read_lines
 from starloom.operators.rows import keep_valid
 
@@ -94,8 +94,8 @@ def landed_forced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 INCREMENTAL_LANDING_INGEST_SQL = f"""
 WITH fm0 AS (SELECT path, line_no, modified_at, string_split(line, ';') AS f FROM forced_source_lines),
 fm1 AS (
-  SELECT path, line_no, {as_int('f[1]')} AS object_id, {as_int('f[2]')} AS ccd_visit_id,
-         {as_finite('f[3]')} AS psf_flux, {as_finite('f[4]')} AS psf_flux_err, {as_int('f[5]', 'INTEGER')} AS flags
+  SELECT path, line_no, {as_digits('f[1]')} AS object_id, {as_digits('f[2]')} AS ccd_visit_id,
+         {as_finite('f[3]')} AS psf_flux, {as_finite('f[4]')} AS psf_flux_err, {as_digits('f[5]', 'INTEGER')} AS flags
   FROM fm0 WHERE len(f) >= 5 AND modified_at > TIMESTAMPTZ '{DEFAULT_CUTOFF}+00')
 SELECT * FROM fm1 WHERE object_id IS NOT NULL AND ccd_visit_id IS NOT NULL AND psf_flux IS NOT NULL
                     AND psf_flux_err IS NOT NULL AND flags IS NOT NULL"""

@@ -23,6 +23,15 @@ def as_int(x: str, t: str = "BIGINT") -> str:
     return f"CASE WHEN {is_int(x)} THEN try_cast(trim({x}) AS {t}) END"
 
 
+def as_digits(x: str, t: str = "BIGINT") -> str:
+    """Unsigned integer text (digits, surrounding spaces) as an integer of type t."""
+    return f"CASE WHEN NOT regexp_matches({x}, '[+-]') THEN {as_int(x, t)} END"
+
+
+def is_plus_int(x: str) -> str:
+    return f"({is_int(x)} AND NOT contains({x}, '-'))"
+
+
 def is_number(x: str) -> str:
     return f"coalesce(regexp_full_match({x}, {DEC_RE}) OR regexp_full_match({x}, {SPECIAL_RE}), false)"
 
@@ -44,7 +53,7 @@ def wide_selection_cte(table: str = "object_wide_lines") -> str:
     return f"""
     w0 AS (SELECT *, string_split(line, ',') AS f FROM {table}),
     w1 AS (
-      SELECT *, coalesce(len(f) >= 55 AND {is_int('f[1]')} AND {empty_or_number('f[3]')}
+      SELECT *, coalesce(len(f) >= 55 AND {is_plus_int('f[1]')} AND {empty_or_number('f[3]')}
                          AND {empty_or_number('f[55]')}, false) AS valid
       FROM w0),
     wide AS (
@@ -129,9 +138,9 @@ def measurements_cte() -> str:
     return f"""
     fm0 AS (SELECT *, string_split(line, ';') AS f FROM forced_source_lines),
     fm1 AS (
-      SELECT modified_at, {as_int('f[1]')} AS object_id, {as_int('f[2]')} AS ccd_visit_id,
+      SELECT modified_at, {as_digits('f[1]')} AS object_id, {as_digits('f[2]')} AS ccd_visit_id,
              {as_finite('f[3]')} AS psf_flux, {as_finite('f[4]')} AS psf_flux_err,
-             {as_int('f[5]', 'INTEGER')} AS flags
+             {as_digits('f[5]', 'INTEGER')} AS flags
       FROM fm0 WHERE len(f) >= 5),
     meas AS (
       SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, min(modified_at) AS landed_at
