@@ -145,6 +145,18 @@ def object_records(current_with_text: DataFrame) -> DataFrame:
     )
 
 
+def id_reconciliation(wide: DataFrame, narrow: DataFrame) -> DataFrame:
+    """Ids present in exactly one of the two catalogs (one row per object on each side)."""
+    w = wide.select("object_id", F.lit(True).alias("in_wide"))
+    n = narrow.select("object_id", F.lit(True).alias("in_narrow"))
+    both = w.join(n, "object_id", "full")
+    return both.where(F.col("in_wide").isNull() | F.col("in_narrow").isNull()).select(
+        "object_id",
+        F.coalesce(F.col("in_wide"), F.lit(False)).alias("in_wide"),
+        F.coalesce(F.col("in_narrow"), F.lit(False)).alias("in_narrow"),
+    )
+
+
 # Queries over a release folder.
 
 
@@ -156,6 +168,12 @@ def object_catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_objects(read_lines(spark, tables_dir, "object"))
 
 
+def catalog_id_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return id_reconciliation(
+        wide_objects(read_lines(spark, tables_dir, "object_wide")), current_objects(read_lines(spark, tables_dir, "object"))
+    )
+
+
 def current_objects_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return object_records(current_objects(read_lines(spark, tables_dir, "object"), keep_text=True))
 
@@ -201,6 +219,13 @@ OBJECT_CATALOG_UPSERT_SQL = f"""
 WITH {current_objects_cte()}
 SELECT object_id, ra, decl, parent_id, extendedness, source_path, n_versions FROM cur"""
 
+CATALOG_ID_RECONCILIATION_SQL = f"""
+WITH {wide_table_cte()}, {current_objects_cte()}
+SELECT coalesce(w.object_id, c.object_id) AS object_id, w.object_id IS NOT NULL AS in_wide,
+       c.object_id IS NOT NULL AS in_narrow
+FROM wide_obj w FULL JOIN cur c ON w.object_id = c.object_id
+WHERE w.object_id IS NULL OR c.object_id IS NULL"""
+
 CURRENT_OBJECTS_TEXT_EXPORT_SQL = f"""
 WITH {current_objects_cte()}
 SELECT object_id, CAST(object_id AS VARCHAR) || ';' || ra_text || ';' || decl_text AS record FROM cur"""

@@ -9,6 +9,7 @@ CASES = {
     "wide_catalog_to_table": (catalog.wide_catalog_to_table, catalog.WIDE_CATALOG_TO_TABLE_SQL),
     "object_catalog_upsert": (catalog.object_catalog_upsert, catalog.OBJECT_CATALOG_UPSERT_SQL),
     "current_objects_text_export": (catalog.current_objects_text_export, catalog.CURRENT_OBJECTS_TEXT_EXPORT_SQL),
+    "catalog_id_reconciliation": (catalog.catalog_id_reconciliation, catalog.CATALOG_ID_RECONCILIATION_SQL),
     "position_revisions": (catalog.position_revisions, catalog.POSITION_REVISIONS_SQL),
     "extendedness_counts": (catalog.extendedness_counts, catalog.EXTENDEDNESS_COUNTS_SQL),
     "ellipticity_histogram": (catalog.ellipticity_histogram, catalog.ELLIPTICITY_HISTOGRAM_SQL),
