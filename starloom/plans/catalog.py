@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.fields import as_finite_double, field, is_special_text, split_line
 from starloom.functions.photometry import colour, magnitude
 from starloom.functions.sky import separation_arcsec
-from starloom.operators.latest import earliest_per_key, latest_per_key
+from starloom.operators.latest import latest_per_key
 from starloom.operators.validity import WIDE_FIELDS, WIDE_TYPED_FIELDS, object_position_lines, wide_table_lines
 from starloom.plans.sql_rules import DEC_RE, SPECIAL_RE, current_objects_cte, object_versions_cte, wide_table_cte
 from starloom.sources.tables import read_lines
@@ -48,15 +48,17 @@ def current_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
 
 
 def revised_positions(lines: DataFrame) -> DataFrame:
-    """Objects whose first delivered position differs from the current one, and by how much."""
+    """Objects whose first delivered position differs from the current one, and by how much.
+
+    First and latest versions come from one aggregation (min and max of the same ordering
+    struct), so the export is scanned and shuffled once."""
     parsed = keep_valid(object_position_lines(lines))
-    first = earliest_per_key(parsed, ["object_id"], LATEST_ORDER, ["ra", "decl"]).select(
-        "object_id", F.col("ra").alias("first_ra"), F.col("decl").alias("first_decl")
-    )
-    last = latest_per_key(parsed, ["object_id"], LATEST_ORDER, ["ra", "decl"]).select(
-        "object_id", F.col("ra").alias("last_ra"), F.col("decl").alias("last_decl")
+    version = F.struct(*LATEST_ORDER, "ra", "decl")
+    both = parsed.groupBy("object_id").agg(F.min(version).alias("_f"), F.max(version).alias("_l")).select(
+        "object_id",
+        F.col("_f")["ra"].alias("first_ra"), F.col("_f")["decl"].alias("first_decl"),
+        F.col("_l")["ra"].alias("last_ra"), F.col("_l")["decl"].alias("last_decl"),
     )
-    both = first.join(last, "object_id")
     moved = (F.col("first_ra") != F.col("last_ra")) | (F.col("first_decl") != F.col("last_decl"))
     return both.where(moved).select(
         "object_id", "first_ra", "first_decl", "last_ra", "last_decl",
@@ -110,12 +112,19 @@ def colours(objects: DataFrame) -> DataFrame:
 
 
 def families(objects: DataFrame) -> DataFrame:
-    children = objects.where(F.col("parent_object_id").isNotNull()).groupBy("parent_object_id").agg(
-        F.count(F.lit(1)).alias("n_children")
+    """Per parent id: children naming it and whether the parent is itself an object.
+
+    Each object contributes its own id and its parent id to one grouping, so the catalog
+    is aggregated once instead of being joined with itself."""
+    roles = F.array(
+        F.struct(F.col("parent_object_id").alias("id"), F.lit(1).alias("child"), F.lit(False).alias("is_object")),
+        F.struct(F.col("object_id").alias("id"), F.lit(0).alias("child"), F.lit(True).alias("is_object")),
+    )
+    per_id = objects.select(F.inline(roles)).where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.sum("child").cast("bigint").alias("n_children"), F.max("is_object").alias("parent_in_catalog")
     )
-    ids = objects.select(F.col("object_id").alias("parent_object_id"), F.lit(True).alias("parent_in_catalog"))
-    return children.join(ids, "parent_object_id", "left").select(
-        "parent_object_id", "n_children", F.coalesce(F.col("parent_in_catalog"), F.lit(False)).alias("parent_in_catalog")
+    return per_id.where(F.col("n_children") > 0).select(
+        F.col("id").alias("parent_object_id"), "n_children", "parent_in_catalog"
     )
 
 

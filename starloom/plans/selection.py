@@ -53,6 +53,13 @@ def selection_counts_by_file(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def ids_above(lines: DataFrame) -> DataFrame:
+    """The ids the selection writes: one row per valid line passing the id test, repeats
+    kept, with the text line as written (plain decimal)."""
+    passing = keep_rows(wide_selection_lines(lines), F.col("valid") & id_passes(), ["object_id"])
+    return passing.select("object_id", F.col("object_id").cast("string").alias("value"))
+
+
 @dataclass
 class SelectionReport:
     n_id: int
@@ -88,6 +95,10 @@ def wide_catalog_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_fields(read_lines(spark, tables_dir, "object_wide"))
 
 
+def selected_ids_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ids_above(read_lines(spark, tables_dir, "object_wide"))
+
+
 def selection_counts_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection_counts_by_file(
         read_lines(spark, tables_dir, "object_wide"), read_landed_files(spark, tables_dir, "object_wide")
@@ -108,6 +119,10 @@ WIDE_CATALOG_FIELDS_SQL = f"""
 WITH {wide_selection_cte()}
 SELECT path, line_no, object_id, ra_ps, ue1_sg FROM wide WHERE valid"""
 
+SELECTED_IDS_EXPORT_SQL = f"""
+WITH {wide_selection_cte()}
+SELECT object_id, CAST(object_id AS VARCHAR) AS value FROM wide WHERE valid AND object_id > 433327840000000"""
+
 SELECTION_COUNTS_PER_FILE_SQL = f"""
 WITH {wide_selection_cte()},
 per AS (

@@ -8,6 +8,7 @@ from starloom.plans import export, files, quarantine, selection
 CASES = {
     "catalog_selection": (selection.catalog_selection, selection.CATALOG_SELECTION_SQL),
     "wide_catalog_fields": (selection.wide_catalog_fields, selection.WIDE_CATALOG_FIELDS_SQL),
+    "selected_ids_export": (selection.selected_ids_export, selection.SELECTED_IDS_EXPORT_SQL),
     "selection_counts_per_file": (selection.selection_counts_per_file, selection.SELECTION_COUNTS_PER_FILE_SQL),
     "file_sums": (files.file_sums, files.FILE_SUMS_SQL),
     "total_adu_sum": (files.total_adu_sum, files.TOTAL_ADU_SUM_SQL),
