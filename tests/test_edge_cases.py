@@ -120,3 +120,13 @@ def test_skew_join_salting_keeps_results(spark):
         salted = skew_join(big, small, ["k"], how, rows_per_task=50, sample_fraction=1.0)
         assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr), how
     assert skew_join(big, small, ["k"], "inner", rows_per_task=50, sample_fraction=1.0).count() == 300 * 2 + 1
+
+
+def test_scale_settings_bound_partitions():
+    from starloom.session import scale_settings
+
+    small = scale_settings(10 << 20)
+    huge = scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
