@@ -28,9 +28,19 @@ def colour(flux_a: Column, flux_b: Column) -> Column:
     return F.when((flux_a > 0) & (flux_b > 0), F.lit(-2.5) * F.log10(flux_a / flux_b))
 
 
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_date(ts: Column, shift_hours: int = 0) -> Column:
+    """UTC calendar date of a timestamp shifted by `shift_hours`, whatever the session time zone."""
+    micros = F.unix_micros(ts) + F.lit(shift_hours * MICROS_PER_HOUR)
+    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def night_of(ts: Column) -> Column:
     """Observing night: the UTC date of the time minus 12 hours, so one night's exposures share it."""
-    return F.to_date(ts - F.expr("INTERVAL 12 HOURS"))
+    return utc_date(ts, -12)
 
 
 def normal_band(band: Column) -> Column:

@@ -22,7 +22,7 @@ from starloom.plans.sql_rules import as_digits, as_finite
 from starloom.sources.tables import read_landed_files, read_lines
 from starloom.operators.rows import keep_valid
 
-DEFAULT_CUTOFF = "2026-06-01 00:00:00"
+DEFAULT_CUTOFF = "2026-06-01T00:00:00Z"
 ROW_COLUMNS = ["path", "line_no", *MEASUREMENT_KEY]
 
 
@@ -96,6 +96,6 @@ WITH fm0 AS (SELECT path, line_no, modified_at, string_split(line, ';') AS f FRO
 fm1 AS (
   SELECT path, line_no, {as_digits('f[1]')} AS object_id, {as_digits('f[2]')} AS ccd_visit_id,
          {as_finite('f[3]')} AS psf_flux, {as_finite('f[4]')} AS psf_flux_err, {as_digits('f[5]', 'INTEGER')} AS flags
-  FROM fm0 WHERE len(f) >= 5 AND modified_at > TIMESTAMPTZ '{DEFAULT_CUTOFF}+00')
+  FROM fm0 WHERE len(f) >= 5 AND modified_at > TIMESTAMPTZ '{DEFAULT_CUTOFF}')
 SELECT * FROM fm1 WHERE object_id IS NOT NULL AND ccd_visit_id IS NOT NULL AND psf_flux IS NOT NULL
                     AND psf_flux_err IS NOT NULL AND flags IS NOT NULL"""

@@ -26,7 +26,7 @@ from starloom.plans.truth import normal_class
 from starloom.session import checkpoint_root
 from starloom.sources.tables import read_lines, read_table
 
-HOLD_OUT_FROM = "2026-07-01 00:00:00"
+HOLD_OUT_FROM = "2026-07-01T00:00:00Z"
 CLASSES = ["GALAXY", "QSO", "STAR"]
 # Value standing in for a missing feature; trees learn to route it.
 MISSING = -99.0

@@ -130,3 +130,22 @@ def test_scale_settings_bound_partitions():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from starloom.plans import ingest, learning, photometry
+    from starloom.sources.tables import read_table
+
+    def snapshot():
+        nights = sorted(photometry.band_night_summary(spark, sf0001).select("night", "band", "n_ccd_visits").collect())
+        after = ingest.incremental_landing_ingest(spark, sf0001).count()
+        held = learning.held_out_ids(read_table(spark, sf0001, "object_truth")).count()
+        return nights, after, held
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
