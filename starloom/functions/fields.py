@@ -11,10 +11,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text rules for numbers, matched against a whole field.
-# A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
-# optional exponent; surrounding spaces allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # NaN and infinity spellings, in any case and with an optional sign.
 SPECIAL_PATTERN = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 
@@ -100,20 +96,11 @@ def is_number_text(text: Column) -> Column:
     return F.coalesce(as_double(text).isNotNull(), F.lit(False))
 
 
-def is_decimal_text(text: Column) -> Column:
-    """True for plain decimal notation, never for NaN or infinity spellings."""
-    return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 def is_special_text(text: Column) -> Column:
     """True for NaN or an infinity spelling, in any case."""
     return F.coalesce(text.rlike(SPECIAL_PATTERN), F.lit(False))
 
 
-def is_finite(value: Column) -> Column:
-    return F.coalesce(_finite(value), F.lit(False))
-
-
 def empty_or(text: Column, rule: Column) -> Column:
     """Field is empty or satisfies `rule`."""
     return (text == F.lit("")) | rule

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,12 +28,3 @@ def separation_deg(ra1: Column, dec1: Column, ra2: Column, dec2: Column) -> Colu
 
 def separation_arcsec(ra1: Column, dec1: Column, ra2: Column, dec2: Column) -> Column:
     return separation_deg(ra1, dec1, ra2, dec2) * F.lit(ARCSEC_PER_DEG)
-
-
-def ra_half_width(dec_abs_max_deg: float, radius_deg: float) -> float:
-    """Half-width in right ascension of a circle of `radius_deg` whose edge reaches
-    |declination| `dec_abs_max_deg`; 180 (everything) near the poles."""
-    if dec_abs_max_deg >= 90.0 - 1e-9:
-        return 180.0
-    width = radius_deg / math.cos(math.radians(dec_abs_max_deg))
-    return min(180.0, width)

@@ -24,9 +24,3 @@ def latest_per_key(
     if count_as:
         cols.append(count_as)
     return out.select(*cols)
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """One row per key: the payload of the row with the smallest `order` values."""
-    out = df.groupBy(*keys).agg(F.min(F.struct(*order, *payload)).alias("_w"))
-    return out.select(*keys, *[F.col("_w")[c].alias(c) for c in (*order, *payload)])
