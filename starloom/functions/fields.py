@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # NaN and infinity spellings, in any case and with an optional sign.
@@ -68,8 +68,16 @@ def is_long(text: Column) -> Column:
 _FOREIGN_LETTERS = "[dDfFxXpP]"
 
 
-def _cast_double(text: Column) -> Column:
-    return text.try_cast("double")
+def cast_double(text: Column) -> Column:
+    """try_cast to double, skipping empty text: the cast reports bad text by throwing and
+    catching an exception inside Spark, which costs far more than the check."""
+    return F.when(text != F.lit(""), text.try_cast("double"))
+
+
+def plain_number_text(text: Column) -> Column:
+    """True when the text has none of the letters Java accepts in numbers but a number
+    here may not carry (type suffixes, hex floats)."""
+    return ~text.rlike(_FOREIGN_LETTERS)
 
 
 def _finite(value: Column) -> Column:
@@ -77,18 +85,27 @@ def _finite(value: Column) -> Column:
     return (value * F.lit(0.0)) == F.lit(0.0)
 
 
+def broad_number(value: Column, plain: Column) -> Column:
+    """A cast value that is a number in the broad sense (decimal notation, or a NaN or
+    infinity spelling in any case), else NULL. `value` and `plain` come from
+    `cast_double` and `plain_number_text` of the same text."""
+    return F.when(~_finite(value) | plain, value)
+
+
+def finite_number(value: Column, plain: Column) -> Column:
+    """A cast value that is a finite decimal number, else NULL."""
+    return F.when(plain & _finite(value), value)
+
+
 def as_finite_double(text: Column) -> Column:
     """Text as a double when it is a finite decimal number (sign, fraction, exponent,
     surrounding spaces), else NULL; NaN, infinities, quotes and suffixes are not."""
-    value = F.when(~text.rlike(_FOREIGN_LETTERS), _cast_double(text))
-    return F.when(_finite(value), value)
+    return finite_number(cast_double(text), plain_number_text(text))
 
 
 def as_double(text: Column) -> Column:
-    """Text as a double when it is a number in the broad sense (decimal notation or a
-    NaN/infinity spelling in any case), else NULL."""
-    value = _cast_double(text)
-    return F.when(~_finite(value) | ~text.rlike(_FOREIGN_LETTERS), value)
+    """Text as a double when it is a number in the broad sense, else NULL."""
+    return broad_number(cast_double(text), plain_number_text(text))
 
 
 def is_number_text(text: Column) -> Column:
@@ -109,3 +126,22 @@ def empty_or(text: Column, rule: Column) -> Column:
 def finite_or_null(value: Column) -> Column:
     """NaN and infinities become NULL."""
     return F.when(_finite(value), value)
+
+
+def with_numbers(df: DataFrame, parts: str, positions: dict[str, int]) -> DataFrame:
+    """Cast fields of a split line once each, as helper columns `_t_<name>` (text),
+    `_v_<name>` (double or NULL) and `_p_<name>` (no foreign letters).
+
+    Rules then read these columns instead of repeating the cast in every expression
+    that needs the number; drop them with `drop_numbers`."""
+    out = df
+    for name, pos in positions.items():
+        text = field(F.col(parts), pos)
+        out = out.withColumn(f"_t_{name}", text)
+        out = out.withColumn(f"_v_{name}", cast_double(F.col(f"_t_{name}")))
+        out = out.withColumn(f"_p_{name}", plain_number_text(F.col(f"_t_{name}")))
+    return out
+
+
+def drop_numbers(df: DataFrame, names) -> DataFrame:
+    return df.drop(*[f"_{k}_{n}" for n in names for k in ("t", "v", "p")])

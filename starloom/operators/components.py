@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_root
+from starloom.session import materialize
 
 
 def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 100) -> DataFrame:
     """(vertex, label) for every vertex of `edges`; label = smallest vertex id of its component."""
-    checkpoint_root(edges.sparkSession)
     both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
         edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
     )
-    both = both.checkpoint()
+    both = materialize(both, "component-edges")
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "vertex")
-    labels = labels.checkpoint()
+    labels = materialize(labels, "component-labels")
     for _ in range(max_rounds):
         # Smallest label among the neighbours of each vertex.
         nbr = both.join(labels.withColumnRenamed("vertex", "v"), "v").groupBy("u").agg(F.min("label").alias("nl"))
@@ -35,7 +34,7 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_r
         step = step.join(jump, "label", "left").select(
             "vertex", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
         )
-        step = step.checkpoint()
+        step = materialize(step, "component-labels")
         changed = step.where(F.col("label") != F.col("old")).limit(1).count()
         labels = step.select("vertex", "label")
         if changed == 0:

@@ -1,8 +1,8 @@
 """Latest-wins selection per key, as one partial aggregation (no window, no sort).
 
-The winner of a key is the row with the largest ordering struct; carrying the payload
-inside the struct makes `max` return the winning row itself. Because `max` merges
-partially on the map side, a key holding many rows costs no more than a cold one.
+The winner of a key is the row with the largest ordering struct; `max_by` returns the
+winning row's payload and merges partially on the map side, so a key holding many rows
+costs no more than a cold one.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
-    """One row per key: the payload of the row with the largest `order` values."""
-    winner = F.max(F.struct(*order, *payload)).alias("_w")
+    """One row per key: the order and payload columns of the row with the largest `order` values."""
+    carried = [*order, *payload]
+    winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_w")
     aggs = [winner] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [*keys, *[F.col("_w")[c].alias(c) for c in (*order, *payload)]]
+    cols = [*keys, *[F.col("_w")[c].alias(c) for c in carried]]
     if count_as:
         cols.append(count_as)
     return out.select(*cols)

@@ -19,20 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.fields import (
-    as_double,
-    as_finite_double,
     as_int,
     as_long,
     as_plus_long,
     as_unsigned_int,
     as_unsigned_long,
-    empty_or,
+    broad_number,
+    drop_numbers,
     field,
+    finite_number,
     finite_or_null,
     is_long,
-    is_number_text,
     n_fields,
     split_line,
+    with_numbers,
 )
 
 BLANK, SHORT, BAD_VALUE = "blank", "short", "bad_value"
@@ -69,31 +69,45 @@ def _reason(line, short, bad) -> F.Column:
     )
 
 
+def _t(name):
+    return F.col(f"_t_{name}")
+
+
+def _v(name):
+    return F.col(f"_v_{name}")
+
+
+def _p(name):
+    return F.col(f"_p_{name}")
+
+
+def _empty_or_number(name) -> F.Column:
+    """The field is empty or a number in the broad sense (read from `with_numbers` columns)."""
+    return (_t(name) == F.lit("")) | broad_number(_v(name), _p(name)).isNotNull()
+
+
 def wide_selection_lines(lines: DataFrame, missing_value: float | None = -1.0) -> DataFrame:
     """Rule of the catalog selection on the wide catalog.
 
     Valid: at least 55 comma fields, field 1 an integer (optional '+', no minus), fields 3
-    and 55 empty or a number
-    (NaN and infinity spellings included). Adds object_id, ra_ps and ue1_sg, with
-    `missing_value` for an empty measurement.
+    and 55 empty or a number (NaN and infinity spellings included). Adds object_id, ra_ps
+    and ue1_sg, with `missing_value` for an empty measurement.
     """
-    p = F.col("_parts")
-    f1, f3, f55 = field(p, 1), field(p, 3), field(p, 55)
-    short = n_fields(p) < WIDE_MIN_FIELDS
-    good = as_plus_long(f1).isNotNull() & empty_or(f3, is_number_text(f3)) & empty_or(f55, is_number_text(f55))
-    return (
-        lines.withColumn("_parts", split_line("line", ",", WIDE_MIN_FIELDS + 1))
-        .withColumn("valid", ~short & good)
+    numbers = {"ra_ps": 3, "ue1_sg": 55}
+    parsed = lines.withColumn("_parts", split_line("line", ",", WIDE_MIN_FIELDS + 1))
+    parsed = with_numbers(parsed, "_parts", numbers)
+    parsed = parsed.withColumn("_id", as_plus_long(field(F.col("_parts"), 1))).withColumn("_n", n_fields(F.col("_parts")))
+    short = F.col("_n") < WIDE_MIN_FIELDS
+    good = F.col("_id").isNotNull() & _empty_or_number("ra_ps") & _empty_or_number("ue1_sg")
+    out = (
+        parsed.withColumn("valid", ~short & good)
         .withColumn("reason", _reason(F.col("line"), short, ~good))
-        .withColumn("object_id", F.when(F.col("valid"), as_plus_long(f1)))
-        .withColumn("ra_ps", F.when(F.col("valid"), _measure(f3, missing_value)))
-        .withColumn("ue1_sg", F.when(F.col("valid"), _measure(f55, missing_value)))
-        .drop("_parts")
+        .withColumn("object_id", F.when(F.col("valid"), F.col("_id")))
     )
-
-
-def _measure(text, missing_value):
-    return F.when(text == F.lit(""), F.lit(missing_value).cast("double")).otherwise(text.try_cast("double"))
+    for name in numbers:
+        measure = F.when(_t(name) == F.lit(""), F.lit(missing_value).cast("double")).otherwise(_v(name))
+        out = out.withColumn(name, F.when(F.col("valid"), measure))
+    return drop_numbers(out, numbers).drop("_parts", "_id", "_n")
 
 
 def id_passes(object_id: str = "object_id", threshold: int = ID_THRESHOLD):
@@ -113,27 +127,29 @@ def ue1_passes(column: str = "ue1_sg", low: float = UE1_LOW, high: float = UE1_H
 
 
 def wide_table_lines(lines: DataFrame) -> DataFrame:
-    """Rule of the typed wide catalog: exactly 56 comma fields, field 1 an integer and the
-    typed fields each empty or a number. Empty fields, NaN and infinities become NULL."""
-    p = F.col("_parts")
-    f1 = field(p, 1)
-    n = n_fields(p)
-    short = n < WIDE_FIELDS
-    good = (n == WIDE_FIELDS) & is_long(f1)
-    for pos in WIDE_TYPED_FIELDS.values():
-        good = good & empty_or(field(p, pos), is_number_text(field(p, pos)))
+    """Rule of the typed wide catalog: exactly 56 comma fields, field 1 an integer (optional
+    '+', no minus) and the typed fields each empty or a number. Empty fields, NaN and
+    infinities become NULL; the parent id is NULL unless it is an integer."""
+    parsed = lines.withColumn("_parts", split_line("line", ",", WIDE_FIELDS + 1))
+    parsed = with_numbers(parsed, "_parts", WIDE_TYPED_FIELDS)
+    parsed = (
+        parsed.withColumn("_id", as_plus_long(field(F.col("_parts"), 1)))
+        .withColumn("_parent", as_long(field(F.col("_parts"), WIDE_TYPED_FIELDS["parent_object_id"])))
+        .withColumn("_n", n_fields(F.col("_parts")))
+    )
+    short = F.col("_n") < WIDE_FIELDS
+    good = (F.col("_n") == WIDE_FIELDS) & F.col("_id").isNotNull()
+    for name in WIDE_TYPED_FIELDS:
+        good = good & _empty_or_number(name)
     out = (
-        lines.withColumn("_parts", split_line("line", ",", WIDE_FIELDS + 1))
-        .withColumn("valid", ~short & good)
+        parsed.withColumn("valid", ~short & good)
         .withColumn("reason", _reason(F.col("line"), short, ~good))
-        .withColumn("object_id", F.when(F.col("valid"), as_long(f1)))
+        .withColumn("object_id", F.when(F.col("valid"), F.col("_id")))
     )
-    for name, pos in WIDE_TYPED_FIELDS.items():
-        value = finite_or_null(as_double(field(p, pos)))
-        if name == "parent_object_id":
-            value = as_long(field(p, pos))
+    for name in WIDE_TYPED_FIELDS:
+        value = F.col("_parent") if name == "parent_object_id" else finite_or_null(broad_number(_v(name), _p(name)))
         out = out.withColumn(name, F.when(F.col("valid"), value))
-    return out.drop("_parts")
+    return drop_numbers(out, WIDE_TYPED_FIELDS).drop("_parts", "_id", "_parent", "_n")
 
 
 def join_lines(lines: DataFrame, payload: dict[str, int], min_fields: int = 3, key: str = "deep_source_id") -> DataFrame:
@@ -174,52 +190,42 @@ def source_table_lines(lines: DataFrame) -> DataFrame:
 def forced_measurement_lines(lines: DataFrame) -> DataFrame:
     """Rule of the typed forced photometry: at least 5 semicolon fields, fields 1, 2 and 5
     unsigned integers, fields 3 and 4 finite decimal numbers (no NaN, infinity, empty or quotes)."""
+    numbers = {"psf_flux": 3, "psf_flux_err": 4}
     p = F.col("_parts")
-    short = n_fields(p) < 5
-    object_id, visit, flags = as_unsigned_long(field(p, 1)), as_unsigned_long(field(p, 2)), as_unsigned_int(field(p, 5))
-    flux, err = as_finite_double(field(p, 3)), as_finite_double(field(p, 4))
+    parsed = with_numbers(lines.withColumn("_parts", split_line("line", ";", 6)), "_parts", numbers)
     parsed = (
-        lines.withColumn("_parts", split_line("line", ";", 6))
-        .withColumn("object_id", object_id)
-        .withColumn("ccd_visit_id", visit)
-        .withColumn("psf_flux", flux)
-        .withColumn("psf_flux_err", err)
-        .withColumn("flags", flags)
+        parsed.withColumn("object_id", as_unsigned_long(field(p, 1)))
+        .withColumn("ccd_visit_id", as_unsigned_long(field(p, 2)))
+        .withColumn("flags", as_unsigned_int(field(p, 5)))
         .withColumn("_n", n_fields(p))
-        .drop("_parts")
     )
+    for name in numbers:
+        parsed = parsed.withColumn(name, finite_number(_v(name), _p(name)))
     complete = F.col("object_id").isNotNull() & F.col("ccd_visit_id").isNotNull() & F.col("flags").isNotNull()
     complete = complete & F.col("psf_flux").isNotNull() & F.col("psf_flux_err").isNotNull()
-    n_short = F.col("_n") < 5
-    return (
-        parsed.withColumn("valid", ~n_short & complete)
-        .withColumn("reason", _reason(F.col("line"), n_short, ~complete))
-        .drop("_n")
-    )
+    short = F.col("_n") < 5
+    out = parsed.withColumn("valid", ~short & complete).withColumn("reason", _reason(F.col("line"), short, ~complete))
+    return drop_numbers(out, numbers).drop("_parts", "_n")
 
 
 def object_position_lines(lines: DataFrame) -> DataFrame:
     """Rule of the object catalog merge: at least 3 semicolon fields, field 1 a non-empty
     integer (007 is 7), fields 2 and 3 finite numbers. Field 4 gives parent_id and field 5
     extendedness, each NULL when empty, absent or not an integer."""
+    numbers = {"ra": 2, "decl": 3}
     p = F.col("_parts")
-    short = n_fields(p) < 3
-    out = (
-        lines.withColumn("_parts", split_line("line", ";", 6))
-        .withColumn("object_id", as_long(field(p, 1)))
-        .withColumn("ra", as_finite_double(field(p, 2)))
-        .withColumn("decl", as_finite_double(field(p, 3)))
-        .withColumn("ra_text", field(p, 2))
-        .withColumn("decl_text", field(p, 3))
+    parsed = with_numbers(lines.withColumn("_parts", split_line("line", ";", 6)), "_parts", numbers)
+    parsed = (
+        parsed.withColumn("object_id", as_long(field(p, 1)))
+        .withColumn("ra", finite_number(_v("ra"), _p("ra")))
+        .withColumn("decl", finite_number(_v("decl"), _p("decl")))
+        .withColumn("ra_text", _t("ra"))
+        .withColumn("decl_text", _t("decl"))
         .withColumn("parent_id", as_long(field(p, 4)))
         .withColumn("extendedness", as_int(field(p, 5)))
         .withColumn("_n", n_fields(p))
-        .drop("_parts")
     )
     good = F.col("object_id").isNotNull() & F.col("ra").isNotNull() & F.col("decl").isNotNull()
-    n_short = F.col("_n") < 3
-    return (
-        out.withColumn("valid", ~n_short & good)
-        .withColumn("reason", _reason(F.col("line"), n_short, ~good))
-        .drop("_n")
-    )
+    short = F.col("_n") < 3
+    out = parsed.withColumn("valid", ~short & good).withColumn("reason", _reason(F.col("line"), short, ~good))
+    return drop_numbers(out, numbers).drop("_parts", "_n")

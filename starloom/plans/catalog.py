@@ -29,19 +29,20 @@ def wide_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed wide catalog, one row per object from its latest valid line.
 
     With keep_text the raw text of field 55 rides along as `ue1_sg_text`."""
-    parsed = keep_valid(wide_table_lines(lines))
+    typed = wide_table_lines(lines)
     payload = list(WIDE_TYPED_FIELDS)
     if keep_text:
-        parsed = parsed.withColumn("ue1_sg_text", field(split_line("line", ",", WIDE_FIELDS + 1), 55))
+        typed = typed.withColumn("ue1_sg_text", field(split_line("line", ",", WIDE_FIELDS + 1), 55))
         payload.append("ue1_sg_text")
+    parsed = keep_valid(typed, ["object_id", *LATEST_ORDER, *payload])
     latest = latest_per_key(parsed, ["object_id"], LATEST_ORDER, payload)
     return latest.select("object_id", *payload)
 
 
 def current_objects(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Merged object export: per object the latest valid delivery, with its number of valid lines."""
-    parsed = keep_valid(object_position_lines(lines))
     payload = ["ra", "decl", "parent_id", "extendedness"] + (["ra_text", "decl_text"] if keep_text else [])
+    parsed = keep_valid(object_position_lines(lines), ["object_id", *LATEST_ORDER, *payload])
     latest = latest_per_key(parsed, ["object_id"], LATEST_ORDER, payload, count_as="n_versions")
     extra = ["ra_text", "decl_text"] if keep_text else []
     return latest.select(*CURRENT_COLUMNS[:5], F.col("path").alias("source_path"), "n_versions", *extra)
@@ -52,7 +53,7 @@ def revised_positions(lines: DataFrame) -> DataFrame:
 
     First and latest versions come from one aggregation (min and max of the same ordering
     struct), so the export is scanned and shuffled once."""
-    parsed = keep_valid(object_position_lines(lines))
+    parsed = keep_valid(object_position_lines(lines), ["object_id", *LATEST_ORDER, "ra", "decl"])
     version = F.struct(*LATEST_ORDER, "ra", "decl")
     both = parsed.groupBy("object_id").agg(F.min(version).alias("_f"), F.max(version).alias("_l")).select(
         "object_id",

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.functions.photometry import colour, magnitude
 from starloom.plans.catalog import BANDS, colours, wide_objects
 from starloom.plans.truth import normal_class
-from starloom.session import checkpoint_root
+from starloom.session import materialize
 from starloom.sources.tables import read_lines, read_table
 
 HOLD_OUT_FROM = "2026-07-01T00:00:00Z"
@@ -78,10 +78,9 @@ class ClassifierReport:
 def classify(objects: DataFrame, truth: DataFrame, seed: int = 7, n_trees: int = 80) -> tuple[DataFrame, DataFrame]:
     """Predicted class and P(STAR) for every object; also returns the held-out evaluation rows.
 
-    The feature table is checkpointed once, so training and scoring read it instead of
-    parsing the catalog twice."""
-    checkpoint_root(objects.sparkSession)
-    feats = features(objects).checkpoint()
+    The feature table is written once to the shared checkpoint folder, so training and
+    scoring read it instead of parsing the catalog twice."""
+    feats = materialize(features(objects), "classifier-features")
     labels = majority_labels(truth)
     held = held_out_ids(truth)
     train = classifier_training_rows(feats, truth)
@@ -128,9 +127,8 @@ def redshift_targets(truth: DataFrame) -> DataFrame:
 
 def photo_z(objects: DataFrame, truth: DataFrame, seed: int = 11, n_trees: int = 80) -> tuple[DataFrame, DataFrame]:
     """Redshift estimates for extended objects; also returns the held-out evaluation rows."""
-    checkpoint_root(objects.sparkSession)
     any_flux = F.coalesce(*[F.col(f"{b}_flux_ps") for b in BANDS]).isNotNull()
-    extended = objects.where(F.col("extendedness") >= 0.5).withColumn("_has_flux", any_flux).checkpoint()
+    extended = materialize(objects.where(F.col("extendedness") >= 0.5).withColumn("_has_flux", any_flux), "redshift-objects")
     feats = features(extended.drop("_has_flux"))
     names = feature_names(feats)
     targets = redshift_targets(truth)
@@ -162,13 +160,12 @@ def colour_clusters(objects: DataFrame, k: int = 4, seed: int = 3, max_rounds: i
     Spark ML's k-means|| gives the starting centres; Lloyd rounds then continue until the
     assignment no longer changes, so every centre is exactly the mean of its points and
     every point sits with a nearest centre. Each round is one pass over the points plus a
-    k-row aggregate; the points are checkpointed once so rounds never re-parse the catalog.
+    k-row aggregate; the points are written once so rounds never re-parse the catalog.
     """
-    checkpoint_root(objects.sparkSession)
     complete = F.col(COLOUR_COLUMNS[0]).isNotNull()
     for c in COLOUR_COLUMNS[1:]:
         complete = complete & F.col(c).isNotNull()
-    pts = colours(objects).where(complete).checkpoint()
+    pts = materialize(colours(objects).where(complete), "colour-points")
     vec = VectorAssembler(inputCols=COLOUR_COLUMNS, outputCol="x").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="x", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -181,9 +178,12 @@ def colour_clusters(objects: DataFrame, k: int = 4, seed: int = 3, max_rounds: i
             new[row["cluster"]] = [float(row[c]) for c in COLOUR_COLUMNS]
         if len(means) < k:
             raise RuntimeError("a colour cluster became empty")
-        if new == centres:
-            break
+        # Sums merge in task-completion order, so means can wobble in the last bits;
+        # a fixed point is reached once no coordinate moves beyond that rounding.
+        moved = max(abs(a - b) / max(1.0, abs(b)) for cn, co in zip(new, centres) for a, b in zip(cn, co))
         centres = new
+        if moved <= 1e-12:
+            break
     out = _assign(pts, centres)
     centre_cols = [
         F.element_at(F.array(*[F.lit(c[j]) for c in centres]), F.col("cluster") + 1).alias(f"c_{name}")

@@ -54,7 +54,7 @@ def upsert_objects(spark: SparkSession, lines: DataFrame, table_dir: str) -> str
     judged = object_position_lines(lines)
     log = _read(spark, f"{table_dir}/merged")
     fresh = judged if log is None else judged.join(log.select("path", "line_no"), ["path", "line_no"], "left_anti")
-    fresh_valid = keep_valid(fresh)
+    fresh_valid = keep_valid(fresh, ["object_id", *ORDER, *PAYLOAD])
     if fresh_valid.limit(1).count() == 0:
         return None
     batch = uuid.uuid4().hex
