@@ -18,6 +18,7 @@ from starloom.functions.photometry import magnitude, magnitude_error, night_of,
 from starloom.operators.skew import skew_join
 from starloom.plans.measurements import MEASUREMENT_KEY, measurements, with_visits
 from starloom.plans.sql_rules import measurements_cte, visit_rows_cte
+from starloom.session import materialize
 from starloom.sources.tables import read_lines, read_table
 
 GROUP = ["object_id", "band"]
@@ -182,59 +183,135 @@ def flag_bits(meas: DataFrame, max_bit: int = 30) -> DataFrame:
     ).select(F.col("bit").cast("int").alias("bit"), "n_measurements", "n_objects")
 
 
+PERIOD_SCHEMA = "object_id long, band string, period_days double, power double, n_points long"
+
+
+def _grid_size(span_days, f_lo: float, f_hi: float, oversample: float, max_frequencies: int):
+    """Number of trial frequencies: peaks are about 1/span wide, sampled `oversample` times."""
+    return F.least(
+        F.lit(max_frequencies),
+        F.greatest(F.lit(2), F.floor(F.lit(f_hi - f_lo) * span_days * F.lit(oversample)).cast("int") + 1),
+    )
+
+
+def _curve_periodogram(f_lo: float, f_hi: float, oversample: float, max_frequencies: int):
+    """Per-curve generalised Lomb-Scargle on its own grid, vectorised over frequencies.
+
+    Built as a closure so Spark ships it to the Python workers by value."""
+    import numpy as np
+    import pandas as pd
+
+    def best(pdf):
+        t = pdf["t"].to_numpy()
+        y = pdf["y"].to_numpy()
+        w = pdf["w"].to_numpy()
+        span = float(t.max() - t.min())
+        n = int(min(max_frequencies, max(2, np.floor((f_hi - f_lo) * span * oversample) + 1)))
+        freqs = f_lo + np.arange(n) * ((f_hi - f_lo) / (n - 1))
+        w = w / w.sum()
+        power = np.full(n, np.nan)
+        for lo in range(0, n, 4096):
+            f = freqs[lo:lo + 4096][:, None]
+            ph = 2 * np.pi * f * t[None, :]
+            c, s = np.cos(ph), np.sin(ph)
+            Y = (w * y).sum()
+            C, S = (c * w).sum(1), (s * w).sum(1)
+            YY = (w * y * y).sum() - Y * Y
+            YC = (c * (w * y)).sum(1) - Y * C
+            YS = (s * (w * y)).sum(1) - Y * S
+            CC = (c * c * w).sum(1) - C * C
+            SS = (s * s * w).sum(1) - S * S
+            CS = (c * s * w).sum(1) - C * S
+            with np.errstate(divide="ignore", invalid="ignore"):
+                power[lo:lo + 4096] = (SS * YC**2 + CC * YS**2 - 2 * CS * YC * YS) / (YY * (CC * SS - CS**2))
+        if np.all(np.isnan(power)):
+            return pd.DataFrame({c: [] for c in ("object_id", "band", "period_days", "power", "n_points")})
+        k = int(np.nanargmax(power))
+        return pd.DataFrame({
+            "object_id": [int(pdf["object_id"].iloc[0])], "band": [pdf["band"].iloc[0]],
+            "period_days": [1.0 / freqs[k]], "power": [float(power[k])], "n_points": [len(pdf)],
+        })
+
+    return best
+
+
 def best_periods(
     rows: DataFrame,
     chosen: DataFrame,
     min_period_days: float = 0.1,
     max_period_days: float = 100.0,
-    n_frequencies: int = 2000,
+    oversample: float = 5.0,
+    max_frequencies: int = 200_000,
     min_points: int = 10,
+    large_curve: int = 200_000,
 ) -> DataFrame:
-    """Best period of each chosen object's light curve by the generalised Lomb-Scargle
-    periodogram (floating mean, error weights), evaluated on a uniform frequency grid.
-
-    The periodogram at every trial frequency is a set of weighted sums over the points
-    (of y, cos, sin and their products), so each point is exploded over the grid inside
-    its scan task and the sums are merged by a partial aggregation per (object, band,
-    frequency). Nothing gathers a light curve into one place, and a long light curve only
-    adds rows to merge. The best band of an object is the one with the highest power.
+    """Best period of each chosen object's light curves by the generalised Lomb-Scargle
+    periodogram (floating mean, error weights).
+
+    Each curve (object, band) is scored on a uniform frequency grid between the period
+    bounds, oversampled relative to its own time span so no peak falls between trial
+    frequencies. Curves of up to `large_curve` points are scored whole by vectorised
+    numpy in one task each; longer curves are scored by distributed sums instead (each
+    point exploded over the grid in its scan task, the weighted sums of y, cos, sin and
+    their products merged per (object, band, frequency)), so no curve is gathered in one
+    place however long it is. Both paths evaluate the same grid and formula. The best
+    band of an object is the one with the highest power.
     """
     f_lo, f_hi = 1.0 / max_period_days, 1.0 / min_period_days
-    step = (f_hi - f_lo) / max(1, n_frequencies - 1)
     pts = weighted(rows).join(chosen.select("object_id"), "object_id", "left_semi")
-    counts = pts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_points"), F.sum(F.col("w") * F.col("psf_flux")).alias("_swy"), F.sum("w").alias("_sw"))
-    counts = counts.where(F.col("n_points") >= min_points)
-    pts = pts.join(counts.select(*GROUP), GROUP, "left_semi")
-    t = (F.unix_micros("obs_start") / F.lit(86_400e6)).alias("t")
-    grid = pts.select(*GROUP, t, F.col("psf_flux").alias("y"), "w").select(
-        *GROUP, "t", "y", "w", F.explode(F.sequence(F.lit(0), F.lit(n_frequencies - 1))).alias("k")
+    pts = pts.select(*GROUP, (F.unix_micros("obs_start") / F.lit(86_400e6)).alias("t"), F.col("psf_flux").alias("y"), "w")
+    # The chosen objects' points are written once; grid sizes and both scoring paths read them.
+    pts = materialize(pts, "periodogram-points")
+    sizes = pts.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n_points"), (F.max("t") - F.min("t")).alias("span")
+    ).where(F.col("n_points") >= min_points)
+    sizes = sizes.withColumn("n_freq", _grid_size(F.col("span"), f_lo, f_hi, oversample, max_frequencies))
+    small = pts.join(sizes.where(F.col("n_points") <= large_curve).select(*GROUP), GROUP, "left_semi")
+    # Scoring is CPU-bound on small input: spread curves over all cores rather than let
+    # adaptive execution pack them into the few partitions their bytes would suggest.
+    small = small.repartition(max(1, pts.sparkSession.sparkContext.defaultParallelism), *GROUP)
+    scored_small = small.groupBy(*GROUP).applyInPandas(
+        _curve_periodogram(f_lo, f_hi, oversample, max_frequencies), PERIOD_SCHEMA
     )
-    freq = F.lit(f_lo) + F.col("k") * F.lit(step)
+    scored_large = _distributed_periodogram(pts, sizes.where(F.col("n_points") > large_curve), f_lo, f_hi)
+    per_band = scored_small.unionByName(scored_large)
+    best = per_band.groupBy("object_id").agg(F.max(F.struct("power", "band", "period_days", "n_points")).alias("_o"))
+    return best.select(
+        "object_id", F.col("_o")["band"].alias("band"), F.col("_o")["period_days"].alias("period_days"),
+        F.col("_o")["power"].alias("power"), F.col("_o")["n_points"].alias("n_points"),
+    )
+
+
+def _distributed_periodogram(pts: DataFrame, sizes: DataFrame, f_lo: float, f_hi: float) -> DataFrame:
+    """Periodograms of long curves as sums merged across the cluster (see `best_periods`)."""
+    grid = pts.join(sizes.select(*GROUP, "n_freq", "n_points"), GROUP).withColumn(
+        "k", F.explode(F.sequence(F.lit(0), F.col("n_freq") - 1))
+    )
+    freq = F.lit(f_lo) + F.col("k") * (F.lit(f_hi - f_lo) / (F.col("n_freq") - 1))
     phase = F.lit(2 * math.pi) * freq * F.col("t")
     grid = grid.withColumn("c", F.cos(phase)).withColumn("s", F.sin(phase))
     w, y, c, s = F.col("w"), F.col("y"), F.col("c"), F.col("s")
-    sums = grid.groupBy(*GROUP, "k").agg(
+    sums = grid.groupBy(*GROUP, "k", "n_freq", "n_points").agg(
         F.sum(w).alias("W"), F.sum(w * y).alias("Y"), F.sum(w * c).alias("C"), F.sum(w * s).alias("S"),
         F.sum(w * y * y).alias("YY"), F.sum(w * y * c).alias("YC"), F.sum(w * y * s).alias("YS"),
-        F.sum(w * c * c).alias("CC"), F.sum(w * c * s).alias("CS"),
+        F.sum(w * c * c).alias("CC"), F.sum(w * c * s).alias("CS"), F.sum(w * s * s).alias("SS"),
     )
-    n = {k: F.col(k) / F.col("W") for k in ("Y", "C", "S", "YY", "YC", "YS", "CC", "CS")}
+    n = {k: F.col(k) / F.col("W") for k in ("Y", "C", "S", "YY", "YC", "YS", "CC", "CS", "SS")}
     yy = n["YY"] - n["Y"] * n["Y"]
     yc = n["YC"] - n["Y"] * n["C"]
     ys = n["YS"] - n["Y"] * n["S"]
     cc = n["CC"] - n["C"] * n["C"]
-    ss = (F.lit(1.0) - n["CC"]) - n["S"] * n["S"]
+    ss = n["SS"] - n["S"] * n["S"]
     cs = n["CS"] - n["C"] * n["S"]
-    d = cc * ss - cs * cs
-    power = F.try_divide(ss * yc * yc + cc * ys * ys - F.lit(2.0) * cs * yc * ys, yy * d)
-    scored = sums.select(*GROUP, "k", power.alias("power")).where(F.col("power").isNotNull() & ~F.isnan("power"))
-    per_band = scored.groupBy(*GROUP).agg(F.max(F.struct("power", "k")).alias("_b"))
-    per_band = per_band.join(counts.select(*GROUP, "n_points"), GROUP)
-    best = per_band.groupBy("object_id").agg(F.max(F.struct(F.col("_b")["power"].alias("p"), "band", F.col("_b")["k"].alias("k"), "n_points")).alias("_o"))
-    period = F.lit(1.0) / (F.lit(f_lo) + F.col("_o")["k"] * F.lit(step))
+    power = F.try_divide(ss * yc * yc + cc * ys * ys - F.lit(2.0) * cs * yc * ys, yy * (cc * ss - cs * cs))
+    scored = sums.select(*GROUP, "k", "n_freq", "n_points", power.alias("power")).where(
+        F.col("power").isNotNull() & ~F.isnan("power")
+    )
+    best = scored.groupBy(*GROUP, "n_freq", "n_points").agg(F.max(F.struct("power", "k")).alias("_b"))
+    period = F.lit(1.0) / (F.lit(f_lo) + F.col("_b")["k"] * (F.lit(f_hi - f_lo) / (F.col("n_freq") - 1)))
     return best.select(
-        "object_id", F.col("_o")["band"].alias("band"), period.alias("period_days"),
-        F.col("_o")["p"].alias("power"), F.col("_o")["n_points"].alias("n_points"),
+        "object_id", "band", period.alias("period_days"), F.col("_b")["power"].alias("power"),
+        F.col("n_points").cast("long").alias("n_points"),
     )
 
 
