@@ -37,7 +37,7 @@ from starloom.functions.fields import (
 
 BLANK, SHORT, BAD_VALUE = "blank", "short", "bad_value"
 
-# Reference thresholds of the catalog selection: object id, right ascension (deg)
+# Thresholds of the catalog selection: object id, right ascension (deg)
 # and the open range of the u-band ellipticity component.
 ID_THRESHOLD = 433327840000000
 RA_THRESHOLD = 90.0
