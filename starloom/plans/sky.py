@@ -132,3 +132,13 @@ p AS (SELECT w.object_id, c.object_id AS match_id,
       WHERE w.ra_ps IS NOT NULL AND w.decl_ps IS NOT NULL)
 SELECT object_id, arg_min(match_id, (sep_arcsec, match_id)) AS match_id, min(sep_arcsec) AS sep_arcsec
 FROM p WHERE sep_arcsec <= 1 GROUP BY object_id"""
+
+FRIENDS_OF_FRIENDS_GROUPS_SQL = f"""
+WITH RECURSIVE {current_objects_cte()},
+p AS (SELECT a.object_id AS a, b.object_id AS b
+      FROM cur a JOIN cur b ON a.object_id < b.object_id AND abs(a.decl - b.decl) <= 10 / 3600.0
+      WHERE {_SEP.format(a1='a.ra', d1='a.decl', a2='b.ra', d2='b.decl')} * 3600 <= 10),
+e AS (SELECT a, b FROM p UNION ALL SELECT b, a FROM p),
+reach(a, b) AS (SELECT a, b FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a),
+g AS (SELECT a AS object_id, least(a, min(b)) AS group_id FROM reach GROUP BY a)
+SELECT object_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""

@@ -32,6 +32,7 @@ CASES = {
     "sky_density_map": (sky.sky_density_map, sky.SKY_DENSITY_MAP_SQL),
     "neighbor_pairs": (sky.neighbor_pairs, sky.NEIGHBOR_PAIRS_SQL),
     "crossmatch_wide_to_objects": (sky.crossmatch_wide_to_objects, sky.CROSSMATCH_WIDE_TO_OBJECTS_SQL),
+    "friends_of_friends_groups": (sky.friends_of_friends_groups, sky.FRIENDS_OF_FRIENDS_GROUPS_SQL),
 }
 
 
