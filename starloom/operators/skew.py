@@ -58,6 +58,7 @@ def skew_join(
     how: str = "inner",
     hot: list[tuple] | None = None,
     salt_columns: Sequence[str] | None = None,
+    hot_on: Sequence[str] | None = None,
     **detect,
 ) -> DataFrame:
     """Equi-join `big` (possibly skewed) with `other` on `keys`.
@@ -66,26 +67,40 @@ def skew_join(
     keeps these semantics: every row of `big` falls in exactly one bucket and the rows of
     `other` for a hot key are present in every bucket. The salt is a hash of the row's
     `salt_columns` (all columns by default), so recomputed tasks salt identically.
+
+    `hot_on` names a prefix of the keys that decides hotness (say the object of an
+    (object, band) key), so a hot list found cheaply upstream, from the raw lines, can
+    be passed in as `hot` instead of sampling `big` again.
     """
     keys = list(keys)
+    hot_on = list(hot_on) if hot_on else keys
     if hot is None:
-        hot = find_hot_keys(big, keys, **detect)
+        hot = find_hot_keys(big, hot_on, **detect)
     if not hot:
         return big.join(other, keys, how)
     spark = big.sparkSession
-    key_fields = [big.schema[k] for k in keys]
+    key_fields = [big.schema[k] for k in hot_on]
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in key_fields] + [T.StructField(N_SALT, T.IntegerType(), False)])
     hot_df = F.broadcast(spark.createDataFrame(hot, schema))
 
     salt_cols = list(salt_columns) if salt_columns else big.columns
     salted_big = (
-        big.join(hot_df, keys, "left")
+        big.join(hot_df, hot_on, "left")
         .withColumn(SALT, F.when(F.col(N_SALT).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*salt_cols), F.col(N_SALT))).cast("int"))
         .drop(N_SALT)
     )
     replicated = (
-        other.join(hot_df, keys, "left")
+        other.join(hot_df, hot_on, "left")
         .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(N_SALT), F.lit(1)) - 1)))
         .drop(N_SALT)
     )
     return salted_big.join(replicated, [*keys, SALT], how).drop(SALT)
+
+
+def hot_objects(forced_lines: DataFrame, **detect) -> list[tuple]:
+    """Hot object ids of forced photometry, found from a sample of the raw lines (only
+    field 1 is parsed), with their salt bucket counts. Pass as `hot` with
+    `hot_on=["object_id"]` to joins of rows derived from these lines."""
+    ids = forced_lines.select(F.split("line", ";", 2).getItem(0).alias("_k"))
+    ids = ids.select(F.when(~F.col("_k").rlike("[+-]"), F.col("_k").try_cast("bigint")).alias("object_id"))
+    return find_hot_keys(ids.where(F.col("object_id").isNotNull()), ["object_id"], **detect)

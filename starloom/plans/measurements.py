@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.fields import as_long, field, split_line
 from starloom.functions.photometry import night_of, normal_band
-from starloom.operators.skew import skew_join
+from starloom.operators.skew import hot_objects, skew_join
 from starloom.operators.validity import forced_measurement_lines, ue1_passes, wide_selection_lines
 from starloom.plans.catalog import current_objects
 from starloom.plans.sql_rules import as_int, current_objects_cte, measurements_cte, visit_rows_cte, wide_selection_cte
@@ -128,12 +128,15 @@ def plain_decimal(x: Column) -> Column:
 
 def selected_measurements(wide_lines: DataFrame, forced_lines: DataFrame, **skew) -> DataFrame:
     """Measurements of objects whose wide-catalog lines pass the ellipticity open range,
-    with a semicolon record of ids and flux."""
+    with a semicolon record of ids and flux. Hot objects are found from the raw forced
+    lines, before the measurements are de-duplicated."""
     selected = (
         keep_rows(wide_selection_lines(wide_lines), F.col("valid") & ue1_passes(), ["object_id"])
         .distinct()
     )
     meas = measurements(forced_lines).select(*MEASUREMENT_KEY)
+    if "hot" not in skew:
+        skew["hot"] = hot_objects(forced_lines)
     chosen = skew_join(meas, selected, ["object_id"], "left_semi", **skew)
     record = F.concat_ws(
         ";", F.col("object_id").cast("string"), F.col("ccd_visit_id").cast("string"), plain_decimal(F.col("psf_flux"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.photometry import magnitude, magnitude_error, night_of, normal_band
-from starloom.operators.skew import skew_join
+from starloom.operators.skew import hot_objects, skew_join
 from starloom.plans.measurements import MEASUREMENT_KEY, measurements, with_visits
 from starloom.plans.sql_rules import measurements_cte, visit_rows_cte
 from starloom.session import materialize
@@ -86,11 +86,14 @@ def candidates(chi: DataFrame, min_n: int = 5, min_reduced: float = 10.0) -> Dat
     ).select("object_id", "n_bands", "max_reduced_chi2", F.col("_best")["b"].alias("top_band"))
 
 
-def outliers(rows: DataFrame, sigma: float = 5.0, min_n: int = 3, **skew) -> DataFrame:
-    """Measurements more than `sigma` errors from their group's weighted mean (groups of at least min_n)."""
+def outliers(rows: DataFrame, sigma: float = 5.0, min_n: int = 3, hot: list[tuple] | None = None, **skew) -> DataFrame:
+    """Measurements more than `sigma` errors from their group's weighted mean (groups of at
+    least min_n). `hot` lists hot object ids (see `operators.skew.hot_objects`); without it
+    the rows are sampled for hot (object, band) keys."""
     stats = band_stats(rows).where(F.col("n") >= min_n).select(*GROUP, "wmean_flux")
     usable = weighted(rows).drop("w")
-    joined = skew_join(usable, stats, GROUP, "inner", salt_columns=MEASUREMENT_KEY, **skew)
+    hot_on = ["object_id"] if hot is not None else None
+    joined = skew_join(usable, stats, GROUP, "inner", hot=hot, hot_on=hot_on, salt_columns=MEASUREMENT_KEY, **skew)
     z = (F.col("psf_flux") - F.col("wmean_flux")) / F.col("psf_flux_err")
     return joined.withColumn("z", z).where(F.abs(F.col("z")) > F.lit(sigma)).select(
         *MEASUREMENT_KEY, "band", "wmean_flux", "z"
@@ -335,7 +338,7 @@ def variable_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flux_outlier_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outliers(visit_rows(spark, tables_dir))
+    return outliers(visit_rows(spark, tables_dir), hot=hot_objects(read_lines(spark, tables_dir, "forced_source")))
 
 
 def detection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,3 +149,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_hot_objects_from_raw_lines_drive_the_salting(spark):
+    # Made-up forced lines: object 7 holds most of them.
+    rows = [f"7;{i};1.0;0.1;0" for i in range(400)] + [f"{k};1;1.0;0.1;0" for k in range(8, 40)] + ["", "x;y"]
+    lines = lines_df(spark, rows)
+    from starloom.operators.skew import hot_objects
+
+    hot = hot_objects(lines, rows_per_task=50, sample_fraction=1.0)
+    assert [h[0] for h in hot] == [7] and hot[0][1] >= 2
+    from starloom.plans.measurements import measurements
+
+    meas = measurements(lines).withColumn("band", F.lit("r"))
+    stats = meas.groupBy("object_id", "band").agg(F.count(F.lit(1)).alias("n"))
+    plain = meas.join(stats, ["object_id", "band"])
+    salted = skew_join(meas, stats, ["object_id", "band"], hot=hot, hot_on=["object_id"])
+    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
