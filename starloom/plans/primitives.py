@@ -118,9 +118,15 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cache_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ellipticity projection kept in memory (spilling to disk) and counted from there."""
+    """The ellipticity projection kept in memory (spilling to disk), read twice, then released:
+    the open-range count and the number of valid lines it came from."""
     ue1 = selection.wide_fields(_wide(spark, tables_dir)).select("ue1_sg").persist()
-    return ue1.where(ue1_passes()).agg(F.count(F.lit(1)).alias("n"))
+    try:
+        n = ue1.where(ue1_passes()).count()
+        n_valid = ue1.count()
+    finally:
+        ue1.unpersist()
+    return spark.createDataFrame([(n, n_valid)], "n bigint, n_valid bigint")
 
 
 def job_catalog_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +216,9 @@ PREVIEW_ROWS_SQL = f"""{_JOINED}
 SELECT deep_source_id, psf_flux, ra, decl FROM forced JOIN objects USING (deep_source_id)
 ORDER BY deep_source_id COLLATE "C", psf_flux COLLATE "C", ra COLLATE "C", decl COLLATE "C" LIMIT 3"""
 
-CACHE_REUSE_SQL = f"WITH {wide_selection_cte()} SELECT count(*) AS n FROM wide WHERE valid AND ue1_sg > 0.17 AND ue1_sg < 0.18"
+CACHE_REUSE_SQL = f"""
+WITH {wide_selection_cte()}
+SELECT count(*) FILTER (ue1_sg > 0.17 AND ue1_sg < 0.18) AS n, count(*) AS n_valid FROM wide WHERE valid"""
 
 JOB_CATALOG_SELECTION_SQL = f"""
 WITH {wide_selection_cte()}
