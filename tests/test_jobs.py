@@ -62,6 +62,11 @@ def test_nightly_table_overwrites_only_rewritten_nights(spark, sf001, workdir):
     measurements.write_nightly_table(rows.where(F.col("night") == F.lit(one_night)), path)
     assert spark.read.parquet(path).count() == rows.count()
     assert sorted(spark.read.parquet(path).columns) == sorted(rows.columns)
+    import os
+
+    nights = [d for d in os.listdir(path) if d.startswith("night=")]
+    assert len(nights) == rows.select("night").distinct().count()
+    assert all(b.startswith("band=") for b in os.listdir(os.path.join(path, nights[0])) if not b.startswith("."))
 
 
 def test_selected_export_writes_records(spark, sf001, workdir):
