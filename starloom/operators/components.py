@@ -1,42 +1,53 @@
-"""Connected components of an edge list by min-label propagation with pointer jumping.
+"""Connected components of an edge list by alternating large-star and small-star steps.
 
-Every vertex starts with its own id as label. Each round a vertex takes the smallest
-label among itself and its neighbours, then jumps to the label of its label, which
-roughly halves chain lengths per round. The labels converge to the smallest vertex id
-of each component. Labels are written to the shared checkpoint folder every round, so
-lineage stays one round deep and a lost executor costs at most one round.
+Every round rewires the edges towards the smallest vertex in reach: the large-star step
+hands the larger neighbours of a vertex to its smallest neighbour, the small-star step
+does the same for the smaller ones. Rounds grow with the logarithm of the component size,
+also for long chains, and end when the edges are one star per component and no longer
+change. Each round is written to the shared checkpoint folder, so lineage stays one round
+deep and a lost executor costs at most one round; a round's files go once the next exists.
+The minima are grouped before they are joined, so a hub vertex is not gathered in a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.session import Scratch
 
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """(vertex, label) for every vertex of `edges`; label = smallest vertex id of its component."""
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))
-    )
-    both = materialize(both, "component-edges")
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label")).withColumnRenamed("u", "vertex")
-    labels = materialize(labels, "component-labels")
-    for _ in range(max_rounds):
-        # Smallest label among the neighbours of each vertex.
-        nbr = both.join(labels.withColumnRenamed("vertex", "v"), "v").groupBy("u").agg(F.min("label").alias("nl"))
-        step = labels.join(nbr.withColumnRenamed("u", "vertex"), "vertex").select(
-            "vertex", F.least("label", "nl").alias("label"), F.col("label").alias("old")
+    scratch = Scratch(edges.sparkSession, "component-edges")
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    loops = pairs.where("a = b").select(F.col("a").alias("vertex"), F.col("a").alias("label")).distinct()
+    # Edges run from the larger vertex a to the smaller vertex b.
+    stars = scratch.write(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = Observation()
+        after = _small_star(_large_star(stars)).observe(
+            state, F.count(F.lit(1)).alias("edges"), F.bit_xor(F.xxhash64("a", "b")).alias("mark")
         )
-        # Pointer jumping: adopt the label of the current label.
-        jump = labels.select(F.col("vertex").alias("label"), F.col("label").alias("ll"))
-        step = step.join(jump, "label", "left").select(
-            "vertex", F.least("label", F.coalesce("ll", "label")).alias("label"), "old"
-        )
-        step = materialize(step, "component-labels")
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = step.select("vertex", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        stars = scratch.write(after)
+        scratch.drop_all_but(1)
+        if state.get == before:
+            break
+        before = state.get
+    members = stars.select(F.col("a").alias("vertex"), F.col("b").alias("label"))
+    roots = stars.select(F.col("b").alias("vertex"), F.col("b").alias("label")).distinct()
+    found = members.unionByName(roots)
+    return found.unionByName(loops.join(found.select("vertex"), "vertex", "left_anti"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,14 +39,14 @@ def local_session(
     return spark
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 200_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings for a run over about `input_bytes` of line tables.
 
     Shuffles start with roughly one partition per `partition_bytes` of input (adaptive
     execution then coalesces small ones and splits skewed ones), scans split files at the
     same size, broadcasts stay below a fixed ceiling, and streaming state lives in RocksDB.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
@@ -65,14 +66,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs cut long lineages by writing there, so a lost executor only loses work since the
-    last cut. The setting is read from the session; only a session without one (a local
-    run) gets a fresh local folder.
+    last cut. The setting is read from the session. A local session without one gets a
+    fresh local folder; on a cluster that folder would be a different one on every
+    machine, so a cluster session without the setting is refused.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="starloom-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -90,6 +94,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes the plan only once
     (an eager checkpoint of an uncached plan runs it twice), and the written table
     survives the loss of any executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Scratch(df.sparkSession, name).write(df)
+
+
+class Scratch:
+    """Intermediate tables of one job under the shared checkpoint folder, removable one by one."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.paths = spark, name, []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark, self.name)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_all_but(self, keep: int) -> None:
+        """Remove the tables written here, except the latest `keep`."""
+        while len(self.paths) > keep:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(0))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
