@@ -8,8 +8,9 @@ all bytes that the 50-byte strings around it cover. Suffixes with one name share
 that prefix, so all strings around the later ones are repeats.
 
 Samples that meet others of another name are left open. The recursion goes on with the
-suffixes between them, induced from the sample's place, one per 50-byte string, and sorts
-those. Most of a corpus never gets that far: its samples stand alone.
+suffixes between them, induced from the sample's place: first one for each few neighbouring
+strings, sorted by the bytes that these have in common, then one for each string that is
+still open. Most of a corpus never gets that far: its samples stand alone.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.words import U, mix, prefix_hash, slices, span_hash, text_bytes
-from starloom.session import materialize
+from starloom.session import forget_shuffles, materialize
 
 SAMPLE_BYTES = 24
-SUFFIXES = "sample long, name long, doc_id long, start int, strings int, repeated boolean"
+#: Strings per suffix in each round of induction.
+STEPS = (7, 1)
+SUFFIXES = "sample long, name long, doc_id long, start int, strings int, ahead int, repeated boolean"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,18 +40,19 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _rows(sample: np.ndarray, name: np.ndarray, ids: np.ndarray, start: np.ndarray, strings: np.ndarray) -> pa.RecordBatch:
-    """Suffix rows; those that repeat a smaller doc_id of the same rows are settled at once.
+def _rows(sample: np.ndarray, name: np.ndarray, ids: np.ndarray, start: np.ndarray, strings: np.ndarray, ahead: np.ndarray) -> pa.RecordBatch:
+    """Suffix rows: the first of the strings they stand for, and how far ahead of it the sample lies.
 
-    A passage that very many documents share thus reaches the sort once per slice of texts."""
+    Those that repeat a smaller doc_id of the same rows are settled at once: a
+    passage that very many documents share thus reaches the sort once per slice of texts."""
     order = np.lexsort((ids, name))
     sorted_names, sorted_ids = name[order], ids[order]
     first = np.searchsorted(sorted_names, sorted_names, "left")
     repeated = np.zeros(len(ids), bool)
     repeated[order] = sorted_ids > sorted_ids[first]
     sample = np.where(repeated, mix(sample + start.astype(U) + ids.astype(U)), sample)  # dealt out evenly
-    columns = [sample.view(np.int64), name.view(np.int64), ids, start.astype(np.int32), strings.astype(np.int32), repeated]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["sample", "name", "doc_id", "start", "strings", "repeated"])
+    columns = [sample.view(np.int64), name.view(np.int64), ids, *(c.astype(np.int32) for c in (start, strings, ahead)), repeated]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["sample", "name", "doc_id", "start", "strings", "ahead", "repeated"])
 
 
 def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -62,32 +66,36 @@ def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 continue
             prefix = prefix_hash(part)
             places = np.arange(len(part) - SAMPLE_BYTES + 1)
-            lowest = _sliding_minimum(span_hash(prefix, places, places + SAMPLE_BYTES), length - SAMPLE_BYTES + 1)
+            hashes = span_hash(prefix, places, places + SAMPLE_BYTES)
+            # Of equal hashes the first wins: the low half of a key is its place.
+            keys = (hashes & U(0xFFFFFFFF00000000)) | places.astype(U)
+            sample = (_sliding_minimum(keys, length - SAMPLE_BYTES + 1) & U(0xFFFFFFFF)).astype(np.int64)
             texts = np.repeat(np.arange(a, b), np.diff(cuts))
-            inside = texts[: len(lowest)] == texts[length - 1 :]
-            fresh = inside & np.concatenate([[True], (lowest[1:] != lowest[:-1]) | ~inside[:-1] | (texts[1 : len(lowest)] != texts[: len(lowest) - 1])])
+            inside = texts[: len(sample)] == texts[length - 1 :]
+            fresh = inside & np.concatenate([[True], (sample[1:] != sample[:-1]) | ~inside[:-1]])
             start = np.flatnonzero(fresh)
             total = np.concatenate([[0], np.cumsum(inside)])
             strings = np.diff(np.append(total[start], total[-1]))
             name = mix(span_hash(prefix, start, start + strings + length - 1) + strings.astype(U))
-            yield _rows(lowest[start], name, ids[texts[start]], start - cuts[texts[start] - a], strings)
+            own = sample[start]
+            yield _rows(hashes[own], name, ids[texts[start]], start - cuts[texts[start] - a], strings, own - start)
 
 
 def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of suffixes sorted by sample, name and doc_id: (doc_id, start, strings, open) of repeats and open ones."""
+    """Of suffixes sorted by sample, name and doc_id: places of repeats and open ones."""
     name = sample = first = None  # of the last row so far
     mixed, held = False, []  # whether the last sample has several names; its rows held back while it has one
     for batch in batches:
         if not len(batch):
             continue
-        samples, names, ids, start, strings, done = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+        samples, names, ids, *place, done = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(7))
         new_sample = np.concatenate([[samples[0] != sample], samples[1:] != samples[:-1]])
         new_name = new_sample | np.concatenate([[names[0] != name], names[1:] != names[:-1]])
         heads = np.flatnonzero(new_name)
         run = np.cumsum(new_name) - 1
         firsts = np.where(run >= 0, ids[heads[run]] if len(heads) else 0, first)
         repeated = done | (ids > firsts)
-        yield _places(ids[repeated], start[repeated], strings[repeated], False)
+        yield _places(repeated, ids, place, False)
         # A sample with names of its own only is unique text; rows wait until a second name shows.
         group = np.cumsum(new_sample) - (1 if new_sample[0] else 0)
         several = np.bincount(group, new_name, group[-1] + 1) > 1
@@ -98,42 +106,50 @@ def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if new_sample[0] or several[0] or group[-1] > 0:
             held = []
         open_rows = ~repeated & several[group]
-        yield _places(ids[open_rows], start[open_rows], strings[open_rows], True)
+        yield _places(open_rows, ids, place, True)
         mixed = bool(several[-1])
         if not mixed:
             last = ~repeated & (group == group[-1])
-            held.append(_places(ids[last], start[last], strings[last], True))
+            held.append(_places(last, ids, place, True))
         sample, name, first = samples[-1], names[-1], firsts[-1]
 
 
-def _places(ids: np.ndarray, start: np.ndarray, strings: np.ndarray, is_open: bool) -> pa.RecordBatch:
-    columns = [pa.array(ids), pa.array(start), pa.array(strings), pa.array(np.full(len(ids), is_open))]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "strings", "open"])
+def _places(chosen: np.ndarray, ids: np.ndarray, place: list[np.ndarray], is_open: bool) -> pa.RecordBatch:
+    columns = [pa.array(c[chosen]) for c in (ids, *place)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(columns[0]), is_open))], ["doc_id", "start", "strings", "ahead", "open"])
 
 
-def _induced(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """One suffix for each string of the open samples of each text."""
+def _induced(batches: Iterator[pa.RecordBatch], length: int, step: int) -> Iterator[pa.RecordBatch]:
+    """One suffix for each `step` neighbouring strings of the open places of each text."""
     for batch in batches:
+        batch = batch.filter(batch.column("places").is_valid())
         data, offsets = text_bytes(batch.column("text"))
         ids = batch.column("doc_id").to_numpy()
         lists = batch.column("places")
         ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        start, strings = (lists.flatten().field(i).to_numpy() for i in (0, 1))
+        fields = [lists.flatten().field(i).to_numpy().astype(np.int64) for i in range(3)]
         for a, b in slices(offsets):
-            mine = slice(ends[a], ends[b])
-            text = np.repeat(np.arange(a, b), np.diff(ends[a : b + 1]))
-            count = strings[mine]
-            text = np.repeat(text, count)
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            place = np.repeat(start[mine], count) + within
-            at = place + offsets[text] - offsets[a]
-            name = span_hash(prefix_hash(data[offsets[a] : offsets[b]]), at, at + length)
-            yield _rows(name, name, ids[text], place, np.ones(len(place)))
+            start, strings, ahead = (f[ends[a] : ends[b]] for f in fields)
+            text = np.repeat(np.repeat(np.arange(a, b), np.diff(ends[a : b + 1])), strings)
+            row = np.repeat(np.arange(len(start)), strings)
+            within = np.arange(len(row)) - (np.cumsum(strings) - strings)[row]
+            # Strings are grouped by their distance from the sample, which is the same in every text.
+            group = (ahead[row] - within + length) // step
+            first = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (row[1:] != row[:-1])])[: len(row)])
+            count = np.diff(np.append(first, len(row)))
+            row, text, group, place = row[first], text[first], group[first], start[row[first]] + within[first]
+            prefix = prefix_hash(data[offsets[a] : offsets[b]])
+            base = offsets[text] - offsets[a]
+            name = span_hash(prefix, base + place, base + place + count + length - 1)
+            # The group's strings start at most here, and end at least `length` after its first.
+            latest = start[row] + ahead[row] - (group * step - length)
+            sample = mix(span_hash(prefix, base + latest, base + latest - step + 1 + length) + group.astype(U))
+            yield _rows(sample, mix(name + count.astype(U)), ids[text], place, count, start[row] + ahead[row] - place)
 
 
 def _sorted(suffixes: DataFrame) -> DataFrame:
     dealt = suffixes.repartition("sample").sortWithinPartitions("sample", "name", "doc_id")
-    return dealt.mapInArrow(_settled, "doc_id long, start int, strings int, open boolean")
+    return dealt.mapInArrow(_settled, "doc_id long, start int, strings int, ahead int, open boolean")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, digests: bool) -> Iterator[pa.RecordBatch]:
@@ -167,18 +183,24 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", digest
     text: repeated rows are treated alike, and never repeat each other. Columns of `docs`
     with the added names are replaced."""
     names = ("n_bytes", "n_removed", "n_spans", "kept_sha256" if digests else "kept", "places")
-    docs = docs.drop(*names).withColumnRenamed(text, "text")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    found = materialize(_sorted(texts.mapInArrow(lambda b: _sampled(b, length), SUFFIXES)), "sampled-suffixes")
-
-    def by_document(places: DataFrame) -> DataFrame:
-        return places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("places"))
-
-    induced = texts.join(by_document(found.where("open").distinct()), "doc_id").mapInArrow(lambda b: _induced(b, length), SUFFIXES)
-    repeats = found.where("not open").unionByName(_sorted(induced).where("not open"))
+    docs = docs.drop(*names).withColumnRenamed(text, "text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    found = materialize(_sorted(texts.mapInArrow(lambda b: _sampled(b, length), SUFFIXES)), "suffixes")
+    forget_shuffles(docs.sparkSession)
     others = [c for c in docs.columns if c != "text"]
-    joined = docs.join(by_document(repeats).withColumnRenamed("doc_id", "place_id"), F.col("doc_id") == F.col("place_id"), "left")
+
+    def beside(places: DataFrame) -> DataFrame:
+        """The documents, each with its places; always the same join, so that Spark shuffles the texts once."""
+        grouped = places.groupBy(F.col("doc_id").alias("place_id")).agg(F.collect_list(F.struct("start", "strings", "ahead")).alias("places"))
+        return docs.join(grouped, F.col("doc_id") == F.col("place_id"), "left").select(*others, "text", "places")
+
+    repeats = found.where("not open")
+    for step in STEPS:
+        induced = beside(found.where("open")).mapInArrow(lambda b, step=step: _induced(b, length, step), SUFFIXES)
+        found = _sorted(induced)
+        repeats = repeats.unionByName(found.where("not open"))
+    joined = beside(repeats)
     fields = docs.select(*others).schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), (names[3], "string")):
         fields = fields.add(name, kind)
-    return joined.select(*others, "text", "places").mapInArrow(lambda b: _cut(b, length, digests), fields)
+    return joined.mapInArrow(lambda b: _cut(b, length, digests), fields)
