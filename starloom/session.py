@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
@@ -114,3 +115,13 @@ class Scratch:
         while len(self.paths) > keep:
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(0))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def forget_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of steps whose results are written and whose plans are gone.
+
+    Spark deletes them when the driver's garbage collector finds the plans unused, which on
+    an idle driver can be after the job. Asking for it between large steps keeps a job's disk
+    use at that of its largest step."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
