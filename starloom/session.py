@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,4 +125,6 @@ def forget_shuffles(spark: SparkSession) -> None:
     an idle driver can be after the job. Asking for it between large steps keeps a job's disk
     use at that of its largest step."""
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # plans are found unused one collection after what refers to them
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
