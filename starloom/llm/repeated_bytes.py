@@ -1,7 +1,7 @@
 """Repeated passages by external induced sorting of suffixes.
 
 Sorting every suffix of a corpus moves many times its size. Here only a sample is sorted
-first: the suffixes that start at a smallest hashed 24-byte string of their neighbourhood,
+first: the suffixes that start at a smallest hashed 16-byte string of their neighbourhood,
 which every 50-byte string contains, wherever it stands. Spark's external sort (spilled runs
 merged through priority queues) brings equal samples together, each with its name: a hash of
 all bytes that the 50-byte strings around it cover. Suffixes with one name share at least
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.words import U, mix, prefix_hash, slices, span_hash, text_bytes
 from starloom.session import forget_shuffles, materialize
 
-SAMPLE_BYTES = 24
+SAMPLE_BYTES = 16
 #: Strings per suffix in each round of induction.
 STEPS = (7, 1)
 SUFFIXES = "sample long, name long, doc_id long, start int, strings int, ahead int, repeated boolean"
