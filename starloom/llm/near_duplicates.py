@@ -8,8 +8,9 @@ similarity. A text needs about k log k darts in all, however many elements it ha
 
 Documents that agree on a band of coordinates meet in a bucket. Members are first compared
 with the bucket's smallest and largest id only, which joins a group of copies in linear
-time; then all pairs of a bucket that are still in different classes are compared. Every
-link rests on the exact similarity of the shingle sets.
+time. Where a bucket's members are still in different classes, those that share one of
+their rarest shingles are compared too, as every similar pair must. Every link rests on the
+exact similarity of the shingle sets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.words import U, mix, prefix_hash, salt, shingles, slices, span_hash, split_words, text_bytes
@@ -119,6 +120,26 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _sharing_rare_shingles(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different labels that may be similar; `sets` has doc_id, label and shingles.
+
+    With shingles in one order for all sets, rarest first, two similar sets share one within
+    the first few of each: a set of n may miss n - similarity * n of them."""
+    items = sets.select("doc_id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("found"), (F.min("label") < F.max("label")).alias("shared"))
+    rarest = Window.partitionBy("doc_id").orderBy("found", "shingle")
+    first = items.join(spread, "shingle").withColumn("place", F.row_number().over(rarest))
+    # One more than may be missed, and one for rounding.
+    first = materialize(first.where(F.col("shared") & (F.col("place") <= F.col("n") * (1 - similarity) + 2)).select("doc_id", "label", "shingle", "place", "n"), "rare")
+    left = first.select("shingle", *(F.col(c).alias(f"{c}_a") for c in first.columns if c != "shingle"))
+    right = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in first.columns if c != "shingle"))
+    # No rarer shingle is shared, so at most this one and those behind it in both sets are.
+    most = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = most >= (F.col("n_a") + F.col("n_b")) * (similarity / (1 + similarity)) - 0.001
+    apart = (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("label_a") != F.col("label_b"))
+    return left.join(right, "shingle").where(apart & enough).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.8, words: int = 5, bands: int = BANDS, rows: int = ROWS, text: str = "text"
 ) -> DataFrame:
@@ -127,7 +148,8 @@ def near_duplicates(
     Two documents are linked if the Jaccard similarity of their sets of `words`-word shingles
     is at least `similarity`; a class is all that links connect, named by its smallest doc_id.
     A text of fewer words is one shingle. Null, empty and wordless texts are each a class of
-    their own, as are rows without doc_id (class_id null). Rows sharing a doc_id share a class."""
+    their own, as are rows without doc_id (class_id null). doc_id names a document: texts that
+    share one are linked."""
     texts = docs.select("doc_id", F.col(text).alias("text"))
     fields = "doc_id long, n_words long, wording long, buckets array<long>"
     cast = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
@@ -156,13 +178,10 @@ def near_duplicates(
     classes = materialize(connected_components(near), "classes")
 
     labels = classes.select(F.col("vertex").alias("doc_id"), "label")
-    placed = shared.select("bucket", "doc_id", "low", "high").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    placed = shared.select("bucket", "doc_id").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("bucket")
-    # Pairs with a bucket's two ends have been compared already.
-    rest = materialize(placed.where("doc_id > low and doc_id < high").join(mixed, "bucket", "left_semi"), "open-buckets")
-    one = rest.select("bucket", F.col("doc_id").alias("a"), F.col("label").alias("la"))
-    two = rest.select("bucket", F.col("doc_id").alias("b"), F.col("label").alias("lb"))
-    more = links(one.join(two, "bucket").where("a < b and la <> lb").select("a", "b").distinct())
+    unsettled = materialize(placed.join(mixed, "bucket", "left_semi").select("doc_id", "label").distinct(), "unsettled")
+    more = links(_sharing_rare_shingles(sets.join(unsettled, "doc_id"), similarity))
     if not more.isEmpty():
         classes = connected_components(near.unionByName(more))
     named = firsts.join(classes.withColumnRenamed("vertex", "first_id"), "first_id", "left")
