@@ -10,7 +10,7 @@ Subpackages:
   sources    read line tables, raw text folders and the landed-file list
   sinks      write text lines and tables safely
   functions  column expressions: positional fields, number rules, sky geometry, photometry
-  operators  reusable plan pieces: line validity rules, skew-safe joins, latest-wins
+  operators  reusable plan pieces: line validity rules, sky-cell joins, latest-wins
              selection, sky cell joins, connected components, periodograms
   plans      the batch jobs and queries, one function per query taking (spark, tables_dir)
   streaming  Structured Streaming versions of the landing jobs

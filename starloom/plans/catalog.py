@@ -81,7 +81,7 @@ def morphology_counts(objects: DataFrame) -> DataFrame:
 
 def ellipticity_bins(objects_with_text: DataFrame) -> DataFrame:
     """Histogram of ue1_sg in bins of 0.01, the bin computed exactly on the decimal text."""
-    exact = F.trim(F.col("ue1_sg_text")).try_cast("decimal(38,18)")
+    exact = F.trim(F.col("ue1_sg_text")).try_cast("decimal(34,22)")  # the product with 100 stays exact
     return (
         objects_with_text.where(F.col("ue1_sg").isNotNull())
         .withColumn("bin", F.floor(exact * F.lit(100)).cast("int"))
@@ -138,7 +138,7 @@ def field_profile(lines: DataFrame, width: int = WIDE_FIELDS) -> DataFrame:
     )
     finite = as_finite_double(F.col("text"))
     cells = cells.select((F.col("pos") + 1).cast("int").alias("position"), "text", finite.alias("v"))
-    return cells.groupBy("position").agg(
+    found = cells.groupBy("position").agg(
         F.count(F.lit(1)).alias("n_present"),
         F.count_if(F.col("text") == F.lit("")).alias("n_empty"),
         F.count_if(F.col("v").isNotNull()).alias("n_numeric"),
@@ -146,6 +146,8 @@ def field_profile(lines: DataFrame, width: int = WIDE_FIELDS) -> DataFrame:
         F.min("v").alias("min_value"),
         F.max("v").alias("max_value"),
     )
+    places = lines.sparkSession.range(1, width + 1).select(F.col("id").cast("int").alias("position"))
+    return places.join(found, "position", "left").fillna(0, ["n_present", "n_empty", "n_numeric", "n_special"])
 
 
 def object_records(current_with_text: DataFrame) -> DataFrame:

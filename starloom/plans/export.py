@@ -3,8 +3,8 @@
 Keys are compared as exact text (leading zeros, case and spaces matter; empty keys match
 each other) and payload fields travel unchanged, so no value is reformatted by a round
 trip through numbers. The forced side is skewed (one bright object holds a large share
-of all lines), so the join salts hot keys; counts per key are pre-aggregated before any
-shuffle.
+of all lines): the join comes last, so that adaptive execution can split its partition, and
+counts per key are pre-aggregated before any shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import skew_join
 from starloom.operators.validity import join_lines
 from starloom.plans.sql_rules import join_side_cte
 from starloom.sinks.text import write_lines, write_set_aside
@@ -38,11 +37,11 @@ def record(cols=EXPORT_COLUMNS, sep: str = ";"):
     return F.concat_ws(sep, *[F.coalesce(F.col(c), F.lit("")) for c in cols])
 
 
-def joined_records(forced_lines: DataFrame, object_lines: DataFrame, how: str = "inner", **skew) -> DataFrame:
+def joined_records(forced_lines: DataFrame, object_lines: DataFrame, how: str = "inner") -> DataFrame:
     """One row per pair of a valid forced line and a valid object line with equal key text
     (m * n rows for a key on m and n lines); with how='left' unmatched forced lines are kept
     with NULL positions."""
-    joined = skew_join(forced_keyed(forced_lines), objects_keyed(object_lines), [KEY], how, **skew)
+    joined = forced_keyed(forced_lines).join(objects_keyed(object_lines), KEY, how)
     return joined.select(*EXPORT_COLUMNS).withColumn("record", record())
 
 
@@ -74,7 +73,7 @@ class JoinExportReport:
 
 
 def run_join_export(
-    forced_lines: DataFrame, object_lines: DataFrame, records_out: str, rejected_out: str, **skew
+    forced_lines: DataFrame, object_lines: DataFrame, records_out: str, rejected_out: str
 ) -> JoinExportReport:
     """Write the joined records as text and report input sizes, the join count and a preview.
 
@@ -83,7 +82,7 @@ def run_join_export(
     separate scans, since an observation under a join can miss rows Spark never reads.
     """
     observation = Observation("join_export")
-    joined = joined_records(forced_lines, object_lines, **skew).observe(observation, F.count(F.lit(1)).alias("n"))
+    joined = joined_records(forced_lines, object_lines).observe(observation, F.count(F.lit(1)).alias("n"))
     write_lines(joined, "record", records_out)
     n_joined = int(observation.get["n"])
     spark = forced_lines.sparkSession

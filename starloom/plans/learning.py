@@ -154,7 +154,7 @@ def redshift_report(evaluation: DataFrame) -> RedshiftReport:
     return RedshiftReport(int(row["n"]), 1.4826 * float(row["med"] or 0.0), float(row["out"] or 0.0))
 
 
-def colour_clusters(objects: DataFrame, k: int = 4, seed: int = 3, max_rounds: int = 100) -> DataFrame:
+def colour_clusters(objects: DataFrame, k: int = 4, seed: int = 3) -> DataFrame:
     """K-means in colour space carried to an exact fixed point.
 
     Spark ML's k-means|| gives the starting centres; Lloyd rounds then continue until the
@@ -170,7 +170,7 @@ def colour_clusters(objects: DataFrame, k: int = 4, seed: int = 3, max_rounds: i
     model = KMeans(k=k, seed=seed, featuresCol="x", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = None
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(pts, centres)
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in COLOUR_COLUMNS]).collect()
         new = [list(c) for c in centres]

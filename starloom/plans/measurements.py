@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.fields import as_long, field, split_line
 from starloom.functions.photometry import night_of, normal_band
-from starloom.operators.skew import hot_objects, skew_join
 from starloom.operators.validity import forced_measurement_lines, ue1_passes, wide_selection_lines
 from starloom.plans.catalog import current_objects
 from starloom.plans.sql_rules import as_int, current_objects_cte, measurements_cte, visit_rows_cte, wide_selection_cte
@@ -52,14 +51,14 @@ def with_visits(meas: DataFrame, ccd_visit: DataFrame) -> DataFrame:
     )
 
 
-def forced_with_current_objects(forced_lines: DataFrame, objects: DataFrame, **skew) -> DataFrame:
+def forced_with_current_objects(forced_lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Forced lines whose field 1 is an integer, matched by number to the current catalog."""
     parts = split_line("line", ";", 4)
     used = forced_lines.select("path", "line_no", parts.alias("p")).where(F.size("p") >= 3)
     used = used.select("path", "line_no", as_long(field(F.col("p"), 1)).alias("object_id"), field(F.col("p"), 3).alias("psf_flux"))
     used = used.where(F.col("object_id").isNotNull())
     pos = objects.select("object_id", "ra", "decl")
-    return skew_join(used, pos, ["object_id"], "inner", salt_columns=["path", "line_no"], **skew).select(
+    return used.join(pos, "object_id").select(
         "path", "line_no", "object_id", "psf_flux", "ra", "decl"
     )
 
@@ -126,18 +125,15 @@ def plain_decimal(x: Column) -> Column:
     return F.when(mant != F.lit(""), expanded).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
-def selected_measurements(wide_lines: DataFrame, forced_lines: DataFrame, **skew) -> DataFrame:
+def selected_measurements(wide_lines: DataFrame, forced_lines: DataFrame) -> DataFrame:
     """Measurements of objects whose wide-catalog lines pass the ellipticity open range,
-    with a semicolon record of ids and flux. Hot objects are found from the raw forced
-    lines, before the measurements are de-duplicated."""
+    with a semicolon record of ids and flux."""
     selected = (
         keep_rows(wide_selection_lines(wide_lines), F.col("valid") & ue1_passes(), ["object_id"])
         .distinct()
     )
     meas = measurements(forced_lines).select(*MEASUREMENT_KEY)
-    if "hot" not in skew:
-        skew["hot"] = hot_objects(forced_lines)
-    chosen = skew_join(meas, selected, ["object_id"], "left_semi", **skew)
+    chosen = meas.join(selected, "object_id", "left_semi").select(*MEASUREMENT_KEY)
     record = F.concat_ws(
         ";", F.col("object_id").cast("string"), F.col("ccd_visit_id").cast("string"), plain_decimal(F.col("psf_flux"))
     )
@@ -177,19 +173,27 @@ def write_selected_export(wide_lines: DataFrame, forced_lines: DataFrame, out: s
     write_lines(selected_measurements(wide_lines, forced_lines), "record", out)
 
 
-def write_nightly_table(rows: DataFrame, path: str, files_per_partition: int = 4) -> None:
-    """Write rows split into night=/band= folders, replacing only the nights being written.
-
-    Rows are spread over a few files per (night, band) by a hash of the measurement, so a
-    busy night is written by several tasks instead of one."""
-    bucket = F.pmod(F.xxhash64(*MEASUREMENT_KEY), F.lit(files_per_partition))
-    (
-        rows.repartition("night", "band", bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("night", "band")
-        .parquet(path)
-    )
+def write_nightly_table(rows: DataFrame, path: str) -> None:
+    """Write rows split into night=/band= folders, replacing all of the nights being written.
+
+    Partitions are dealt by size, so a busy night is written by several tasks. Spark replaces
+    the folders it writes to; a night that had a band which it no longer has is written once
+    more as a whole, so that the old band goes too."""
+    spark = rows.sparkSession
+    parts = rows.select("night", F.col("band").alias("new_band")).distinct()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    outdated = []
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        before = spark.read.schema(rows.schema).parquet(path).select("night", "band").distinct()
+        gone = before.join(parts.select("night").distinct(), "night", "left_semi").join(
+            parts, (before.night == parts.night) & (before.band == parts.new_band), "left_anti"
+        )
+        outdated = [row["night"] for row in gone.select("night").distinct().collect()]
+    dealt = rows.hint("rebalance", "night", "band").write.mode("overwrite")
+    dealt.option("partitionOverwriteMode", "dynamic").partitionBy("night", "band").parquet(path)
+    for night in outdated:
+        one = rows.where(F.col("night") == F.lit(night)).drop("night")
+        one.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("band").parquet(f"{path}/night={night}")
 
 
 # Queries over a release folder.

@@ -3,19 +3,16 @@
 Per (object, band) statistics are algebraic sums (count, sums of weights and weighted
 fluxes, moments, extremes), so Spark merges them map-side and the bright object that
 holds a large share of all measurements is no heavier than any other key. Where a row
-must be compared with its group (outliers), the group statistics are joined back with
-hot keys salted.
+must be compared with its group (outliers, chi-square), the group statistics are joined
+back, and adaptive execution splits the bright object's partition.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.photometry import magnitude, magnitude_error, night_of, normal_band
-from starloom.operators.skew import hot_objects, skew_join
 from starloom.plans.measurements import MEASUREMENT_KEY, measurements, with_visits
 from starloom.plans.sql_rules import measurements_cte, visit_rows_cte
 from starloom.session import materialize
@@ -30,9 +27,10 @@ def visit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted(rows: DataFrame) -> DataFrame:
     """Rows usable for weighted statistics: known band and a positive flux error."""
-    return rows.where(F.col("band").isNotNull() & (F.col("psf_flux_err") > 0)).withColumn(
-        "w", F.lit(1.0) / (F.col("psf_flux_err") * F.col("psf_flux_err"))
-    )
+    inverse = F.lit(1.0) / F.col("psf_flux_err")
+    # An error so small that its weight is infinite cannot be weighed against others.
+    usable = rows.where(F.col("band").isNotNull() & (F.col("psf_flux_err") > 0)).withColumn("w", inverse * inverse)
+    return usable.where(F.col("w") < float("inf"))
 
 
 def calibrated(rows: DataFrame) -> DataFrame:
@@ -46,8 +44,7 @@ def calibrated(rows: DataFrame) -> DataFrame:
 
 
 def band_stats(rows: DataFrame) -> DataFrame:
-    """Per object and band: n, mean, inverse-variance weighted mean, sample spread, range,
-    and the weighted sums the chi-square needs."""
+    """Per object and band: n, mean, inverse-variance weighted mean, sample spread, and range."""
     f, w = F.col("psf_flux"), F.col("w")
     return weighted(rows).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),
@@ -56,9 +53,6 @@ def band_stats(rows: DataFrame) -> DataFrame:
         F.stddev_samp(f).alias("std_flux"),
         F.min(f).alias("min_flux"),
         F.max(f).alias("max_flux"),
-        F.sum(w).alias("sw"),
-        F.sum(f * w).alias("swf"),
-        F.sum(f * f * w).alias("swff"),
     )
 
 
@@ -67,13 +61,12 @@ def flux_stats(rows: DataFrame) -> DataFrame:
 
 
 def chi2(rows: DataFrame) -> DataFrame:
-    """Chi-square about the weighted mean, from the weighted sums in one pass:
-    sum w (f - m)^2 = sum w f^2 - (sum w f)^2 / sum w, clipped at 0 against rounding."""
-    s = band_stats(rows).where(F.col("n") >= 2)
-    value = F.greatest(F.col("swff") - F.col("swf") * F.col("swf") / F.col("sw"), F.lit(0.0))
-    return s.select(
-        *GROUP, "n", value.alias("chi2"), (F.col("n") - 1).cast("bigint").alias("dof")
-    ).withColumn("reduced_chi2", F.col("chi2") / F.col("dof"))
+    """Chi-square about the weighted mean. The mean is joined back before the squares are
+    summed: the difference of two large sums would lose the digits that matter."""
+    stats = band_stats(rows).where(F.col("n") >= 2).select(*GROUP, "n", "wmean_flux")
+    off = (F.col("psf_flux") - F.col("wmean_flux")) / F.col("psf_flux_err")
+    sums = weighted(rows).join(stats, GROUP).groupBy(*GROUP).agg(F.first("n").alias("n"), F.sum(off * off).alias("chi2"))
+    return sums.withColumn("dof", (F.col("n") - 1).cast("bigint")).withColumn("reduced_chi2", F.col("chi2") / F.col("dof"))
 
 
 def candidates(chi: DataFrame, min_n: int = 5, min_reduced: float = 10.0) -> DataFrame:
@@ -86,14 +79,11 @@ def candidates(chi: DataFrame, min_n: int = 5, min_reduced: float = 10.0) -> Dat
     ).select("object_id", "n_bands", "max_reduced_chi2", F.col("_best")["b"].alias("top_band"))
 
 
-def outliers(rows: DataFrame, sigma: float = 5.0, min_n: int = 3, hot: list[tuple] | None = None, **skew) -> DataFrame:
+def outliers(rows: DataFrame, sigma: float = 5.0, min_n: int = 3) -> DataFrame:
     """Measurements more than `sigma` errors from their group's weighted mean (groups of at
-    least min_n). `hot` lists hot object ids (see `operators.skew.hot_objects`); without it
-    the rows are sampled for hot (object, band) keys."""
+    least min_n)."""
     stats = band_stats(rows).where(F.col("n") >= min_n).select(*GROUP, "wmean_flux")
-    usable = weighted(rows).drop("w")
-    hot_on = ["object_id"] if hot is not None else None
-    joined = skew_join(usable, stats, GROUP, "inner", hot=hot, hot_on=hot_on, salt_columns=MEASUREMENT_KEY, **skew)
+    joined = weighted(rows).drop("w").join(stats, GROUP)
     z = (F.col("psf_flux") - F.col("wmean_flux")) / F.col("psf_flux_err")
     return joined.withColumn("z", z).where(F.abs(F.col("z")) > F.lit(sigma)).select(
         *MEASUREMENT_KEY, "band", "wmean_flux", "z"
@@ -189,132 +179,68 @@ def flag_bits(meas: DataFrame, max_bit: int = 30) -> DataFrame:
 PERIOD_SCHEMA = "object_id long, band string, period_days double, power double, n_points long"
 
 
-def _grid_size(span_days, f_lo: float, f_hi: float, oversample: float, max_frequencies: int):
-    """Number of trial frequencies: peaks are about 1/span wide, sampled `oversample` times."""
-    return F.least(
-        F.lit(max_frequencies),
-        F.greatest(F.lit(2), F.floor(F.lit(f_hi - f_lo) * span_days * F.lit(oversample)).cast("int") + 1),
-    )
+STRIP = 4096
 
 
-def _curve_periodogram(f_lo: float, f_hi: float, oversample: float, max_frequencies: int):
-    """Per-curve generalised Lomb-Scargle on its own grid, vectorised over frequencies.
+def _strip_power(f_lo: float, f_hi: float):
+    """Power of a curve's generalised Lomb-Scargle periodogram over one strip of its frequencies.
 
-    Built as a closure so Spark ships it to the Python workers by value."""
+    Built as a closure so Spark ships it to the Python workers by value. Frequencies are
+    taken few at a time for long curves, so arrays stay at about a million values."""
     import numpy as np
     import pandas as pd
 
     def best(pdf):
-        t = pdf["t"].to_numpy()
-        y = pdf["y"].to_numpy()
-        w = pdf["w"].to_numpy()
-        span = float(t.max() - t.min())
-        n = int(min(max_frequencies, max(2, np.floor((f_hi - f_lo) * span * oversample) + 1)))
-        freqs = f_lo + np.arange(n) * ((f_hi - f_lo) / (n - 1))
+        t, y, w = (pdf[c].to_numpy() for c in ("t", "y", "w"))
+        n, strip = int(pdf["n_freq"].iloc[0]), int(pdf["strip"].iloc[0])
         w = w / w.sum()
-        power = np.full(n, np.nan)
-        for lo in range(0, n, 4096):
-            f = freqs[lo:lo + 4096][:, None]
-            ph = 2 * np.pi * f * t[None, :]
+        y = y - (w * y).sum()
+        numbers = np.arange(strip * STRIP, min(n, (strip + 1) * STRIP))
+        freqs = f_lo + numbers * ((f_hi - f_lo) / (n - 1))
+        power = np.full(len(freqs), np.nan)
+        some = max(1, (1 << 20) // len(t))
+        for lo in range(0, len(freqs), some):
+            ph = 2 * np.pi * freqs[lo:lo + some, None] * t[None, :]
             c, s = np.cos(ph), np.sin(ph)
-            Y = (w * y).sum()
-            C, S = (c * w).sum(1), (s * w).sum(1)
-            YY = (w * y * y).sum() - Y * Y
-            YC = (c * (w * y)).sum(1) - Y * C
-            YS = (s * (w * y)).sum(1) - Y * S
-            CC = (c * c * w).sum(1) - C * C
-            SS = (s * s * w).sum(1) - S * S
-            CS = (c * s * w).sum(1) - C * S
+            C, S = c @ w, s @ w
+            YC, YS = c @ (w * y), s @ (w * y)
+            CC, SS, CS = (c * c) @ w - C * C, (s * s) @ w - S * S, (c * s) @ w - C * S
             with np.errstate(divide="ignore", invalid="ignore"):
-                power[lo:lo + 4096] = (SS * YC**2 + CC * YS**2 - 2 * CS * YC * YS) / (YY * (CC * SS - CS**2))
-        if np.all(np.isnan(power)):
-            return pd.DataFrame({c: [] for c in ("object_id", "band", "period_days", "power", "n_points")})
-        k = int(np.nanargmax(power))
+                power[lo:lo + some] = (SS * YC**2 + CC * YS**2 - 2 * CS * YC * YS) / ((w * y * y).sum() * (CC * SS - CS**2))
+        usable = np.isfinite(power)
+        k = int(np.argmax(np.where(usable, power, -np.inf)))
         return pd.DataFrame({
-            "object_id": [int(pdf["object_id"].iloc[0])], "band": [pdf["band"].iloc[0]],
-            "period_days": [1.0 / freqs[k]], "power": [float(power[k])], "n_points": [len(pdf)],
-        })
+            "object_id": [int(pdf["object_id"].iloc[0])], "band": [pdf["band"].iloc[0]], "period_days": [1.0 / freqs[k]],
+            "power": [float(power[k])], "n_points": [len(pdf)],
+        })[[bool(usable.any())]]
 
     return best
 
 
 def best_periods(
-    rows: DataFrame,
-    chosen: DataFrame,
-    min_period_days: float = 0.1,
-    max_period_days: float = 100.0,
-    oversample: float = 5.0,
-    max_frequencies: int = 200_000,
-    min_points: int = 10,
-    large_curve: int = 200_000,
+    rows: DataFrame, chosen: DataFrame, min_period_days: float = 0.1, max_period_days: float = 100.0, oversample: float = 5.0
 ) -> DataFrame:
-    """Best period of each chosen object's light curves by the generalised Lomb-Scargle
-    periodogram (floating mean, error weights).
+    """Best period of each chosen object by the generalised Lomb-Scargle periodogram
+    (floating mean, error weights); one row per object, null where no curve has a period.
 
     Each curve (object, band) is scored on a uniform frequency grid between the period
     bounds, oversampled relative to its own time span so no peak falls between trial
-    frequencies. Curves of up to `large_curve` points are scored whole by vectorised
-    numpy in one task each; longer curves are scored by distributed sums instead (each
-    point exploded over the grid in its scan task, the weighted sums of y, cos, sin and
-    their products merged per (object, band, frequency)), so no curve is gathered in one
-    place however long it is. Both paths evaluate the same grid and formula. The best
-    band of an object is the one with the highest power.
+    frequencies. The grid is cut into strips that are scored as groups of their own, so a
+    long curve or a long span spreads over many tasks. The best band of an object is the one
+    with the highest power.
     """
     f_lo, f_hi = 1.0 / max_period_days, 1.0 / min_period_days
     pts = weighted(rows).join(chosen.select("object_id"), "object_id", "left_semi")
     pts = pts.select(*GROUP, (F.unix_micros("obs_start") / F.lit(86_400e6)).alias("t"), F.col("psf_flux").alias("y"), "w")
-    # The chosen objects' points are written once; grid sizes and both scoring paths read them.
     pts = materialize(pts, "periodogram-points")
-    sizes = pts.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n_points"), (F.max("t") - F.min("t")).alias("span")
-    ).where(F.col("n_points") >= min_points)
-    sizes = sizes.withColumn("n_freq", _grid_size(F.col("span"), f_lo, f_hi, oversample, max_frequencies))
-    small = pts.join(sizes.where(F.col("n_points") <= large_curve).select(*GROUP), GROUP, "left_semi")
-    # Scoring is CPU-bound on small input: spread curves over all cores rather than let
-    # adaptive execution pack them into the few partitions their bytes would suggest.
-    small = small.repartition(max(1, pts.sparkSession.sparkContext.defaultParallelism), *GROUP)
-    scored_small = small.groupBy(*GROUP).applyInPandas(
-        _curve_periodogram(f_lo, f_hi, oversample, max_frequencies), PERIOD_SCHEMA
-    )
-    scored_large = _distributed_periodogram(pts, sizes.where(F.col("n_points") > large_curve), f_lo, f_hi)
-    per_band = scored_small.unionByName(scored_large)
-    best = per_band.groupBy("object_id").agg(F.max(F.struct("power", "band", "period_days", "n_points")).alias("_o"))
-    return best.select(
-        "object_id", F.col("_o")["band"].alias("band"), F.col("_o")["period_days"].alias("period_days"),
-        F.col("_o")["power"].alias("power"), F.col("_o")["n_points"].alias("n_points"),
-    )
-
-
-def _distributed_periodogram(pts: DataFrame, sizes: DataFrame, f_lo: float, f_hi: float) -> DataFrame:
-    """Periodograms of long curves as sums merged across the cluster (see `best_periods`)."""
-    grid = pts.join(sizes.select(*GROUP, "n_freq", "n_points"), GROUP).withColumn(
-        "k", F.explode(F.sequence(F.lit(0), F.col("n_freq") - 1))
-    )
-    freq = F.lit(f_lo) + F.col("k") * (F.lit(f_hi - f_lo) / (F.col("n_freq") - 1))
-    phase = F.lit(2 * math.pi) * freq * F.col("t")
-    grid = grid.withColumn("c", F.cos(phase)).withColumn("s", F.sin(phase))
-    w, y, c, s = F.col("w"), F.col("y"), F.col("c"), F.col("s")
-    sums = grid.groupBy(*GROUP, "k", "n_freq", "n_points").agg(
-        F.sum(w).alias("W"), F.sum(w * y).alias("Y"), F.sum(w * c).alias("C"), F.sum(w * s).alias("S"),
-        F.sum(w * y * y).alias("YY"), F.sum(w * y * c).alias("YC"), F.sum(w * y * s).alias("YS"),
-        F.sum(w * c * c).alias("CC"), F.sum(w * c * s).alias("CS"), F.sum(w * s * s).alias("SS"),
-    )
-    n = {k: F.col(k) / F.col("W") for k in ("Y", "C", "S", "YY", "YC", "YS", "CC", "CS", "SS")}
-    yy = n["YY"] - n["Y"] * n["Y"]
-    yc = n["YC"] - n["Y"] * n["C"]
-    ys = n["YS"] - n["Y"] * n["S"]
-    cc = n["CC"] - n["C"] * n["C"]
-    ss = n["SS"] - n["S"] * n["S"]
-    cs = n["CS"] - n["C"] * n["S"]
-    power = F.try_divide(ss * yc * yc + cc * ys * ys - F.lit(2.0) * cs * yc * ys, yy * (cc * ss - cs * cs))
-    scored = sums.select(*GROUP, "k", "n_freq", "n_points", power.alias("power")).where(
-        F.col("power").isNotNull() & ~F.isnan("power")
-    )
-    best = scored.groupBy(*GROUP, "n_freq", "n_points").agg(F.max(F.struct("power", "k")).alias("_b"))
-    period = F.lit(1.0) / (F.lit(f_lo) + F.col("_b")["k"] * (F.lit(f_hi - f_lo) / (F.col("n_freq") - 1)))
-    return best.select(
-        "object_id", "band", period.alias("period_days"), F.col("_b")["power"].alias("power"),
-        F.col("n_points").cast("long").alias("n_points"),
+    # Peaks are about 1/span wide.
+    n_freq = F.greatest(F.lit(2), F.floor(F.lit((f_hi - f_lo) * oversample) * (F.max("t") - F.min("t"))) + 1).cast("long")
+    strips = pts.groupBy(*GROUP).agg(n_freq.alias("n_freq"))
+    strips = strips.withColumn("strip", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_freq") - 1) / STRIP))))
+    per_strip = pts.join(strips, GROUP).repartition(*GROUP, "strip").groupBy(*GROUP, "strip").applyInPandas(_strip_power(f_lo, f_hi), PERIOD_SCHEMA)
+    best = per_strip.groupBy("object_id").agg(F.max(F.struct("power", "band", "period_days", "n_points")).alias("_o"))
+    return chosen.select("object_id").distinct().join(best, "object_id", "left").select(
+        "object_id", *(F.col("_o")[c].alias(c) for c in ("band", "period_days", "power", "n_points"))
     )
 
 
@@ -338,7 +264,7 @@ def variable_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flux_outlier_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outliers(visit_rows(spark, tables_dir), hot=hot_objects(read_lines(spark, tables_dir, "forced_source")))
+    return outliers(visit_rows(spark, tables_dir))
 
 
 def detection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ def scan_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_whole_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each source-table file as one value; its path and size in characters."""
+    """Each source-table file as one value; its path, size in characters and MD5 of the content."""
     contents = files.file_contents(read_lines(spark, tables_dir, "source_table"), read_landed_files(spark, tables_dir, "source_table"))
-    return contents.select("path", "n_chars")
+    return contents.select("path", "n_chars", F.md5("content").alias("content_md5"))
 
 
 def sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +165,8 @@ WITH {join_side_cte("objects", "object_lines", {"ra": 2, "decl": 3})}
 SELECT deep_source_id, ra, decl FROM objects"""
 
 SCAN_WHOLE_FILES_SQL = """
-SELECT l.path, coalesce(sum(length(s.line) + 1), 0) AS n_chars
+SELECT l.path, coalesce(sum(length(s.line) + 1), 0) AS n_chars,
+       md5(coalesce(string_agg(s.line || chr(10), '' ORDER BY s.line_no), '')) AS content_md5
 FROM landed_files l LEFT JOIN source_table_lines s USING (path) WHERE l.dataset = 'source_table' GROUP BY l.path"""
 
 SINK_TEXT_SQL = f"""

@@ -55,9 +55,11 @@ def upsert_objects(spark: SparkSession, lines: DataFrame, table_dir: str) -> str
     log = _read(spark, f"{table_dir}/merged")
     fresh = judged if log is None else judged.join(log.select("path", "line_no"), ["path", "line_no"], "left_anti")
     fresh_valid = keep_valid(fresh, ["object_id", *ORDER, *PAYLOAD])
-    if fresh_valid.limit(1).count() == 0:
-        return None
     batch = uuid.uuid4().hex
+    if fresh_valid.isEmpty():
+        if not fresh.isEmpty():
+            _set_lines_aside(fresh, table_dir, batch)
+        return None
     incoming = fresh_valid.groupBy("object_id").agg(
         F.max(F.struct(*ORDER, *PAYLOAD)).alias("w_new"), F.count(F.lit(1)).alias("n_new")
     )
@@ -75,8 +77,13 @@ def upsert_objects(spark: SparkSession, lines: DataFrame, table_dir: str) -> str
         "object_id", *[winner[c].alias(c) for c in (*ORDER, *PAYLOAD)], count.cast("bigint").alias("n_versions")
     ).withColumn("source_path", F.col("path"))
     snapshot.write.mode("errorifexists").parquet(f"{table_dir}/snapshots/batch={batch}")
+    _set_lines_aside(fresh, table_dir, batch)
+    return batch
+
+
+def _set_lines_aside(fresh: DataFrame, table_dir: str, batch: str) -> None:
+    """Keep the lines that were ignored, and log all lines of the delivery as seen."""
     write_set_aside(keep_rejected(fresh), f"{table_dir}/ignored/batch={batch}")
     fresh.select("path", "line_no", F.lit(batch).alias("batch"), F.current_timestamp().alias("committed_at")).write.mode(
         "append"
     ).parquet(f"{table_dir}/merged")
-    return batch

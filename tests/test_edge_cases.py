@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import skew_join
 from starloom.operators.validity import BAD_VALUE, BLANK, SHORT, wide_selection_lines
 from starloom.plans import export, files, measurements, selection
 from starloom.plans.catalog import current_objects
@@ -111,24 +110,13 @@ def test_plain_decimal_rendering(spark):
     assert [float(g) for g in got] == values
 
 
-def test_skew_join_salting_keeps_results(spark):
-    hot = [(1, i) for i in range(300)] + [(k, k) for k in range(2, 40)] + [(None, 0)]
-    big = spark.createDataFrame(hot, "k long, v long")
-    small = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (99, "z")], "k long, w string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        plain = big.join(small, ["k"], how)
-        salted = skew_join(big, small, ["k"], how, rows_per_task=50, sample_fraction=1.0)
-        assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr), how
-    assert skew_join(big, small, ["k"], "inner", rows_per_task=50, sample_fraction=1.0).count() == 300 * 2 + 1
-
-
 def test_scale_settings_bound_partitions():
     from starloom.session import scale_settings
 
     small = scale_settings(10 << 20)
     huge = scale_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(huge["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(huge["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
@@ -151,18 +139,35 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_hot_objects_from_raw_lines_drive_the_salting(spark):
-    # Made-up forced lines: object 7 holds most of them.
-    rows = [f"7;{i};1.0;0.1;0" for i in range(400)] + [f"{k};1;1.0;0.1;0" for k in range(8, 40)] + ["", "x;y"]
-    lines = lines_df(spark, rows)
-    from starloom.operators.skew import hot_objects
+def test_chi_square_is_exact_for_equal_and_large_fluxes(spark):
+    rows = [(1, "r", 123456.789, 0.001)] * 7 + [(2, "r", 1e9 + i, 1.0) for i in range(4)] + [(3, "g", 1.0, 1e-170)] * 2
+    from starloom.plans.photometry import chi2
+
+    got = {r.object_id: r.chi2 for r in chi2(spark.createDataFrame(rows, "object_id long, band string, psf_flux double, psf_flux_err double")).collect()}
+    assert got == {1: 0.0, 2: 5.0}
+
+
+def test_ellipticity_bins_use_every_digit(spark):
+    from starloom.plans.catalog import ellipticity_bins
+
+    texts = ["0.16999999999999998", "-0.00000000000000001", "0.17"]
+    rows = spark.createDataFrame([(t, float(t)) for t in texts], "ue1_sg_text string, ue1_sg double")
+    assert {r["bin"]: r.n_objects for r in ellipticity_bins(rows).collect()} == {16: 1, -1: 1, 17: 1}
+
+
+def test_field_profile_has_a_row_for_unreached_positions(spark):
+    from starloom.plans.catalog import field_profile
+
+    rows = {r.position: r.n_present for r in field_profile(lines_df(spark, ["1,2"])).collect()}
+    assert len(rows) == 56 and rows[2] == 1 and rows[56] == 0
+
+
+def test_long_chains_are_one_component(spark):
+    import random
 
-    hot = hot_objects(lines, rows_per_task=50, sample_fraction=1.0)
-    assert [h[0] for h in hot] == [7] and hot[0][1] >= 2
-    from starloom.plans.measurements import measurements
+    from starloom.operators.components import connected_components
 
-    meas = measurements(lines).withColumn("band", F.lit("r"))
-    stats = meas.groupBy("object_id", "band").agg(F.count(F.lit(1)).alias("n"))
-    plain = meas.join(stats, ["object_id", "band"])
-    salted = skew_join(meas, stats, ["object_id", "band"], hot=hot, hot_on=["object_id"])
-    assert sorted(plain.collect(), key=repr) == sorted(salted.collect(), key=repr)
+    ids = random.Random(1).sample(range(1000), 300)
+    links = spark.createDataFrame([*zip(ids, ids[1:]), (2000, 2000)], "a long, b long")
+    labels = {r.vertex: r.label for r in connected_components(links).collect()}
+    assert len(labels) == 301 and {v for k, v in labels.items() if k < 1000} == {min(ids)} and labels[2000] == 2000

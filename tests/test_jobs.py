@@ -69,6 +69,19 @@ def test_nightly_table_overwrites_only_rewritten_nights(spark, sf001, workdir):
     assert all(b.startswith("band=") for b in os.listdir(os.path.join(path, nights[0])) if not b.startswith("."))
 
 
+def test_rewriting_a_night_removes_a_band_it_no_longer_has(spark, sf0001, workdir):
+    rows = measurements.measurements_by_night_table(spark, sf0001)
+    nights = [r["night"] for r in rows.select("night").distinct().orderBy("night").limit(2).collect()]
+    rows = rows.where(F.col("night").isin(nights))
+    path = f"{workdir}/nightly"
+    measurements.write_nightly_table(rows.withColumn("band", F.lit("unknown")), path)
+    first = rows.where(F.col("night") == F.lit(nights[0])).withColumn("band", F.lit("g"))
+    measurements.write_nightly_table(first, path)
+    found = {(r["night"], r["band"]) for r in spark.read.parquet(path).select("night", "band").distinct().collect()}
+    assert found == {(nights[0], "g"), (nights[1], "unknown")}
+    assert spark.read.parquet(path).count() == rows.count()
+
+
 def test_selected_export_writes_records(spark, sf001, workdir):
     measurements.write_selected_export(read_lines(spark, sf001, "object_wide"), read_lines(spark, sf001, "forced_source"), f"{workdir}/sel")
     assert spark.read.text(f"{workdir}/sel").count() == measurements.selected_objects_export(spark, sf001).count()

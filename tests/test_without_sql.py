@@ -141,11 +141,8 @@ def test_periodogram_recovers_a_planted_period(spark):
     assert math.isclose(best[0].power, power, rel_tol=1e-6)
 
 
-def test_long_curves_take_the_distributed_path_with_the_same_result(spark):
+def test_every_chosen_object_gets_a_row(spark):
     curve, _, _ = _planted(spark)
-    chosen = spark.createDataFrame([(1,)], "object_id long")
-    whole = photometry.best_periods(curve, chosen, max_period_days=10.0, min_period_days=1.0).first()
-    spread = photometry.best_periods(curve, chosen, max_period_days=10.0, min_period_days=1.0, large_curve=50).first()
-    assert math.isclose(whole.period_days, spread.period_days, rel_tol=1e-9)
-    assert math.isclose(whole.power, spread.power, rel_tol=1e-6)
-    assert abs(spread.period_days - 3.7) < 0.01
+    chosen = spark.createDataFrame([(1,), (99,)], "object_id long")
+    rows = {r.object_id: r.period_days for r in photometry.best_periods(curve.limit(6), chosen).collect()}
+    assert set(rows) == {1, 99} and rows[99] is None
