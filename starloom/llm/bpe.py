@@ -15,7 +15,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +35,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=4)
-def encoding(ranks: frozenset, pattern: str = PATTERN) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=dict(ranks), special_tokens={})
+class Coder:
+    """Encoders of split text and of single pre-tokens by the same ranks; made once per task."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.text = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.pre_token = tiktoken.Encoding("ranks", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
 
 def _seams(text: str, start: int, end: int) -> list[int]:
@@ -67,7 +69,7 @@ def stitched_pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> li
     return [*pieces, text[begin:]]
 
 
-def encode(ranks: frozenset, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
+def encode(coder: Coder, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
     """Token ids of the whole text.
 
     A very long run of white space is one pre-token but for its last character, and is
@@ -75,10 +77,10 @@ def encode(ranks: frozenset, text: str, chunk: int = CHUNK, overlap: int = OVERL
     ids, begin = [], 0
     for run in LONG_SPACE.finditer(text) if len(text) >= 4096 else ():
         end = run.end() - (run.end() < len(text))
-        ids += [encoding(ranks).encode_ordinary(p) for p in stitched_pieces(text[begin : run.start()], chunk, overlap)]
-        ids.append(encoding(ranks, r"(?s:.+)").encode_ordinary(text[run.start() : end]))
+        ids += [coder.text.encode_ordinary(p) for p in stitched_pieces(text[begin : run.start()], chunk, overlap)]
+        ids.append(coder.pre_token.encode_ordinary(text[run.start() : end]))
         begin = end
-    ids += [encoding(ranks).encode_ordinary(p) for p in stitched_pieces(text[begin:], chunk, overlap)]
+    ids += [coder.text.encode_ordinary(p) for p in stitched_pieces(text[begin:], chunk, overlap)]
     return np.concatenate([np.array(part, np.uint32) for part in ids])
 
 
@@ -91,16 +93,16 @@ def with_tokens(docs: DataFrame, ranks_path: str, text: str = "text", digests: b
     `docs` with these names are replaced. The rank file is read once, where the job starts."""
     added = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} if digests else {"tokens": "array<int>", "decoded": "binary"}
     kept = [c for c in docs.columns if c != text and c not in added]
-    ranks = docs.sparkSession.sparkContext.broadcast(frozenset(read_ranks(ranks_path).items()))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = encoding(ranks.value)
-        numerals = np.array([b"%d," % i for i in range(vocabulary.n_vocab)], object)
+        coder = Coder(ranks.value)
+        numerals = np.array([b"%d," % i for i in range(coder.text.n_vocab)], object)
         for batch in batches:
             out = []
             for value in batch.column(text):
-                ids = encode(ranks.value, value.as_py() or "")
-                decoded = vocabulary.decode_bytes(ids.tolist())
+                ids = encode(coder, value.as_py() or "")
+                decoded = coder.text.decode_bytes(ids.tolist())
                 if digests:
                     joined = b"".join(numerals[ids].tolist())[:-1]
                     out.append((len(ids), hashlib.sha256(joined).hexdigest(), hashlib.sha256(decoded).hexdigest()))
