@@ -9,6 +9,7 @@ across executors), so the catalog is never gathered in one place.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,7 @@ from starloom.plans.truth import normal_class
 from starloom.session import materialize
 from starloom.sources.tables import read_lines, read_table
 
+LOG = logging.getLogger(__name__)
 HOLD_OUT_FROM = "2026-07-01T00:00:00Z"
 CLASSES = ["GALAXY", "QSO", "STAR"]
 # Value standing in for a missing feature; trees learn to route it.
@@ -83,7 +85,7 @@ def classify(objects: DataFrame, truth: DataFrame, seed: int = 7, n_trees: int =
     feats = materialize(features(objects), "classifier-features")
     labels = majority_labels(truth)
     held = held_out_ids(truth)
-    train = classifier_training_rows(feats, truth)
+    train = materialize(classifier_training_rows(feats, truth), "classifier-training")
     names = feature_names(feats)
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=names, outputCol="x")
@@ -98,6 +100,7 @@ def classify(objects: DataFrame, truth: DataFrame, seed: int = 7, n_trees: int =
     star = classes.index("STAR") if "STAR" in classes else None
     p_star = probs[star] if star is not None else F.lit(0.0)
     out = scored.select("object_id", predicted.alias("predicted_class"), p_star.cast("double").alias("p_star"))
+    out = materialize(out, "classes")
     evaluation = out.join(held, "object_id").join(labels, "object_id")
     return out, evaluation
 
@@ -133,13 +136,13 @@ def photo_z(objects: DataFrame, truth: DataFrame, seed: int = 11, n_trees: int =
     names = feature_names(feats)
     targets = redshift_targets(truth)
     held = held_out_ids(truth)
-    train = redshift_training_rows(feats, truth)
+    train = materialize(redshift_training_rows(feats, truth), "redshift-training")
     assembler = VectorAssembler(inputCols=names, outputCol="x")
     forest = RandomForestRegressor(featuresCol="x", labelCol="z", numTrees=n_trees, maxDepth=10, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(train)
     scored = model.transform(feats).join(extended.select("object_id", "_has_flux"), "object_id")
     z_pred = F.when(F.col("_has_flux"), F.greatest(F.col("prediction"), F.lit(0.0)))
-    out = scored.select("object_id", z_pred.cast("double").alias("z_pred"))
+    out = materialize(scored.select("object_id", z_pred.cast("double").alias("z_pred")), "redshifts")
     evaluation = out.where(F.col("z_pred").isNotNull()).join(held, "object_id").join(targets, "object_id")
     return out, evaluation
 
@@ -210,12 +213,18 @@ def _assign(pts: DataFrame, centres: list[list[float]]) -> DataFrame:
 
 
 def star_galaxy_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = classify(wide_objects(read_lines(spark, tables_dir, "object_wide")), read_table(spark, tables_dir, "object_truth"))
+    """Predicted class of every object; logs how well held-out objects are classified."""
+    objects = wide_objects(read_lines(spark, tables_dir, "object_wide"))
+    out, evaluation = classify(objects, read_table(spark, tables_dir, "object_truth"))
+    LOG.info("held-out objects: %s", classifier_report(evaluation))
     return out
 
 
 def photometric_redshift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, _ = photo_z(wide_objects(read_lines(spark, tables_dir, "object_wide")), read_table(spark, tables_dir, "object_truth"))
+    """Estimated redshift of every extended object; logs the errors for held-out objects."""
+    objects = wide_objects(read_lines(spark, tables_dir, "object_wide"))
+    out, evaluation = photo_z(objects, read_table(spark, tables_dir, "object_truth"))
+    LOG.info("held-out objects: %s", redshift_report(evaluation))
     return out
 
 

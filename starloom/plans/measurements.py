@@ -107,9 +107,13 @@ def orphan_visits(meas: DataFrame, ccd_visit: DataFrame) -> DataFrame:
 
 
 def plain_decimal(x: Column) -> Column:
-    """A double as the shortest text Java prints for it, rewritten without exponent and
-    without a bare '.0' (1.23456785E7 becomes 12345678.5, 1.0E-5 becomes 0.00001, 5.0 becomes 5)."""
+    """A double as the shortest text that reads back as it, without exponent and without a
+    bare '.0' (1.23456785E7 becomes 12345678.5, 1.0E-5 becomes 0.00001, 5.0 becomes 5)."""
     s = x.cast("string")
+    # Some Java versions print 2.0E23 as 1.9999999999999998E23, one digit more than it takes.
+    shorter = F.round(F.substring_index(s, "E", 1).try_cast("decimal(18,17)"), 15).cast("string")
+    shorter = F.concat(shorter, F.regexp_extract(s, "E.*", 0))
+    s = F.when(s.contains("E") & (shorter.try_cast("double") == x), shorter).otherwise(s)
     mant = F.regexp_extract(s, SCIENTIFIC, 0)
     sign = F.regexp_extract(s, SCIENTIFIC, 1)
     intp = F.regexp_extract(s, SCIENTIFIC, 2)

@@ -103,10 +103,10 @@ def test_object_versions_latest_wins(spark):
 
 
 def test_plain_decimal_rendering(spark):
-    values = [1.23456785e7, 1.0e-5, 5.0, -362.905, 1.0e10, 0.001, -2.5e-7]
+    values = [1.23456785e7, 1.0e-5, 5.0, -362.905, 1.0e10, 0.001, -2.5e-7, 2e23, 1.7976931348623157e308]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(measurements.plain_decimal(F.col("x"))).collect()]
-    assert got == ["12345678.5", "0.00001", "5", "-362.905", "10000000000", "0.001", "-0.00000025"]
+    assert got == ["12345678.5", "0.00001", "5", "-362.905", "10000000000", "0.001", "-0.00000025", "2" + "0" * 23, "17976931348623157" + "0" * 292]
     assert [float(g) for g in got] == values
 
 
