@@ -4,8 +4,8 @@ visits and the object catalog.
 A measurement is a distinct (object_id, ccd_visit_id, psf_flux, psf_flux_err, flags);
 repeated lines and re-delivered files collapse into it, keeping the earliest landing.
 Measurements are heavily skewed towards one bright object, so per-object work is
-pre-aggregated before any shuffle keyed by object, and row-level joins on the object
-key salt the hot keys. The CCD-visit table is small and bounded (one row per detector
+pre-aggregated before any shuffle keyed by object, and adaptive execution splits the hot
+keys of row-level joins. The CCD-visit table is small and bounded (one row per detector
 exposure), and Catalyst broadcasts it after checking its size.
 """
 
