@@ -35,15 +35,15 @@ MISSING = -99.0
 COLOUR_COLUMNS = ["u_g", "g_r", "r_i", "i_z"]
 
 
-def features(objects: DataFrame) -> DataFrame:
+def features(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per object: morphology, ellipticity, colours of adjacent bands and magnitudes,
-    with MISSING for what cannot be computed."""
+    with MISSING for what cannot be computed. Columns named in `keep` stay as they are."""
     mags = [magnitude(F.col(f"{b}_flux_ps")).alias(f"mag_{b}") for b in BANDS]
     pairs = list(zip(BANDS[:-1], BANDS[1:]))
     cols = [colour(F.col(f"{a}_flux_ps"), F.col(f"{b}_flux_ps")).alias(f"c_{a}{b}") for a, b in pairs]
-    out = objects.select("object_id", "extendedness", "ue1_sg", *mags, *cols)
-    names = [c for c in out.columns if c != "object_id"]
-    return out.select("object_id", *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in names])
+    out = objects.select("object_id", *keep, "extendedness", "ue1_sg", *mags, *cols)
+    names = [c for c in out.columns if c not in ("object_id", *keep)]
+    return out.select("object_id", *keep, *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in names])
 
 
 def feature_names(feats: DataFrame) -> list[str]:
@@ -132,15 +132,15 @@ def photo_z(objects: DataFrame, truth: DataFrame, seed: int = 11, n_trees: int =
     """Redshift estimates for extended objects; also returns the held-out evaluation rows."""
     any_flux = F.coalesce(*[F.col(f"{b}_flux_ps") for b in BANDS]).isNotNull()
     extended = materialize(objects.where(F.col("extendedness") >= 0.5).withColumn("_has_flux", any_flux), "redshift-objects")
-    feats = features(extended.drop("_has_flux"))
-    names = feature_names(feats)
+    feats = features(extended, keep=("_has_flux",))
+    names = feature_names(feats.drop("_has_flux"))
     targets = redshift_targets(truth)
     held = held_out_ids(truth)
     train = materialize(redshift_training_rows(feats, truth), "redshift-training")
     assembler = VectorAssembler(inputCols=names, outputCol="x")
     forest = RandomForestRegressor(featuresCol="x", labelCol="z", numTrees=n_trees, maxDepth=10, seed=seed)
     model = Pipeline(stages=[assembler, forest]).fit(train)
-    scored = model.transform(feats).join(extended.select("object_id", "_has_flux"), "object_id")
+    scored = model.transform(feats)
     z_pred = F.when(F.col("_has_flux"), F.greatest(F.col("prediction"), F.lit(0.0)))
     out = materialize(scored.select("object_id", z_pred.cast("double").alias("z_pred")), "redshifts")
     evaluation = out.where(F.col("z_pred").isNotNull()).join(held, "object_id").join(targets, "object_id")
