@@ -3,6 +3,7 @@
 Token totals per cell (source, language, topic) are scaled to each dimension's target
 shares in turn, again and again, until all three hold at once. A document is then kept with
 a probability in proportion to its cell's weight per token, drawn from a hash of its id.
+The sample has a stated share of all tokens; cells too small for their part are kept whole.
 """
 
 from __future__ import annotations
@@ -56,27 +57,64 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             return cells.select(*targets, "tokens", "weight")
 
 
-def mix_sources(docs: DataFrame, exponent: float = 0.7, text: str = "text") -> DataFrame:
+def sample_scale(cells: DataFrame, share: float) -> float:
+    """The tokens per unit of weight at which `cells`, none giving more than it has, give `share` of all tokens."""
+    goal = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    scale, whole = 0.0, -1
+    while True:
+        # What cells that are kept whole cannot give is spread over the others, which may use up more of them.
+        full = F.col("tokens") <= F.col("weight") * scale
+        found = cells.agg(F.count_if(full), F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("weight")))).first()
+        if found[0] == whole or not found[2]:
+            return scale
+        whole, scale = found[0], (goal - (found[1] or 0)) / found[2]
+
+
+def mixture(docs: DataFrame, exponent: float = 0.7, share: float = 0.5, text: str = "text") -> DataFrame:
+    """(source, lang, topic, tokens, weight, probability): how much of each cell of `docs` is sampled."""
+    sized = docs.select(*_groups(), text_topic(text).alias("topic"), _tokens(text).alias("n_tokens")).where("n_tokens > 0")
+    cells = Scratch(docs.sparkSession, "cells").write(sized.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")))
+    weights = rake(cells, {name: tempered_targets(cells, name, exponent) for name in DIMENSIONS})
+    scale = sample_scale(weights, share)
+    return weights.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale))
+
+
+def shares_reached(cells: DataFrame, exponent: float = 0.7) -> DataFrame:
+    """(dimension, name, target, reached): token shares aimed at, and those expected of a sample by `mixture`.
+
+    They differ where cells are kept whole and still give less than their part."""
+    given = F.col("tokens") * F.col("probability")
+    total = cells.agg(F.sum(given)).first()[0] or 1.0
+    found = None
+    for name in DIMENSIONS:
+        reached = cells.groupBy(name).agg((F.sum(given) / total).alias("reached")).join(tempered_targets(cells, name, exponent), name)
+        reached = reached.select(F.lit(name).alias("dimension"), F.col(name).alias("name"), "target", "reached")
+        found = found.unionByName(reached) if found is not None else reached
+    return found
+
+
+def _groups() -> list[Column]:
+    return [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("source", "lang")]
+
+
+def _tokens(text: str) -> Column:
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit("\\S+")).cast("long")
+
+
+def mix_sources(docs: DataFrame, exponent: float = 0.7, share: float = 0.5, text: str = "text") -> DataFrame:
     """The sampled rows of `docs` with their topic, n_tokens, weight and probability.
 
-    Targets are each dimension's tempered token shares. The sample is the largest that repeats
-    no document: the scarcest cell is kept whole and the others in proportion. Null sources
-    and languages form a group of their own; texts without words are never sampled; rows that
+    Targets are each dimension's tempered token shares. The sample holds about `share` of all
+    tokens and repeats no document: a cell with less than its part is kept whole, and the others
+    make up for it in proportion; `shares_reached` tells what that gives. Null sources and
+    languages form a group of their own; texts without words are never sampled; rows that
     share a doc_id share their fate. Columns of `docs` with the added names are replaced."""
     docs = docs.drop("topic", "n_tokens", "weight", "probability")
-    keys = [F.coalesce(F.col("source"), F.lit("")).alias("source"), F.coalesce(F.col("lang"), F.lit("")).alias("lang")]
-    tokens = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit("\\S+")).cast("long")
-    sized = docs.select(*keys, text_topic(text).alias("topic"), tokens.alias("n_tokens")).where("n_tokens > 0")
-    cells = Scratch(docs.sparkSession, "cells").write(sized.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")))
-    weights = rake(cells, {name: tempered_targets(cells, name, exponent) for name in DIMENSIONS})
-    scale = weights.agg(F.min(F.col("tokens") / F.col("weight"))).first()[0] or 0.0
-    rates = weights.select(
-        *(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS),
-        F.col("weight"),
-        F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * scale).alias("probability"),
-    )
+    cells = mixture(docs, exponent, share, text)
+    rates = cells.select(*(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), "weight", "probability")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    marked = docs.withColumns({"topic": text_topic(text), "n_tokens": tokens})
-    same = (keys[0] == F.col("cell_source")) & (keys[1] == F.col("cell_lang")) & (F.col("topic") == F.col("cell_topic"))
+    marked = docs.withColumns({"topic": text_topic(text), "n_tokens": _tokens(text)})
+    source, lang = _groups()
+    same = (source == F.col("cell_source")) & (lang == F.col("cell_lang")) & (F.col("topic") == F.col("cell_topic"))
     kept = marked.where("n_tokens > 0").join(rates, same).where(drawn < F.col("probability"))
     return kept.select(*docs.columns, "topic", "n_tokens", "weight", "probability")
