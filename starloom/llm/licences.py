@@ -1,6 +1,6 @@
 """Licence recognition by sentences.
 
-A text is cut into sentences, each normalised to lower-case words and looked up among known
+A text is freed of comment marks and cut into sentences, each normalised to lower-case words and looked up among known
 licence sentences. What is left is a short sequence of sentence names, which is matched
 against ordered rules: the first rule found takes its sentences out of the sequence, so a
 longer licence is named before the parts it shares with others.
@@ -34,12 +34,26 @@ SENTENCES = {
     "all rights reserved": "reserved",
 }
 for _start, _version in product(("", "this work is ", "this program is ", "this file is "), ("1.0", "1.1", "2.0")):
-    SENTENCES[f"{_start}licensed under the apache license version {_version.replace('.', ' ')}"] = f"apache-{_version}"
+    for _end in ("", " the license"):
+        SENTENCES[f"{_start}licensed under the apache license version {_version.replace('.', ' ')}{_end}"] = f"apache-{_version}"
 for _start, _version in product(("", "this work is ", "this program is "), "123"):
     SENTENCES[f"{_start}licensed under the gnu general public license version {_version}"] = f"gpl-{_version}-notice"
 for _kind, _version in product(("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd"), ("2.0", "2.5", "3.0", "4.0")):
     SENTENCES[f"licensed under cc {_kind} {_version}".replace("-", " ").replace(".", " ")] = f"cc-{_kind}-{_version}"
 
+#: GNU notices name the licence and its version in one sentence or, after a semicolon, in two.
+GNU = [("GPL", "general", "1"), ("GPL", "general", "2"), ("GPL", "general", "3"), ("LGPL", "library general", "2")]
+GNU += [("LGPL", "lesser general", "2.1"), ("LGPL", "lesser general", "3"), ("AGPL", "affero general", "3")]
+GNU_RULES = []
+for _kind, _title, _version in GNU:
+    _grant = f"you can redistribute it and or modify it under the terms of the gnu {_title} public license as published by the free software foundation"
+    _number, _name = _version.replace(".", " "), f"{_kind}-{_version if '.' in _version else _version + '.0'}"
+    SENTENCES[_grant] = f"{_kind.lower()}-grant"
+    for _which, _words in (("or-later", f"either version {_number} of the license or at your option any later version"), ("only", f"version {_number} of the license")):
+        SENTENCES[_words] = f"version-{_version}-{_which}"
+        SENTENCES[f"{_grant} {_words}"] = f"{_name}-{_which}".lower()
+        GNU_RULES += [(f"{_name}-{_which}", [f"{_kind.lower()}-grant", f"version-{_version}-{_which}"]), (f"{_name}-{_which}", [f"{_name}-{_which}".lower()])]
+
 #: Licence and the sentence names that state it, in the order in which rules apply.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice-kept", "mit-warranty"]),
@@ -51,6 +65,7 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
+    *GNU_RULES,
     ("MPL-2.0", ["mpl-2-notice"]),
     *((f"Apache-{v}", [f"apache-{v}"]) for v in ("1.0", "1.1", "2.0")),
     *((f"GPL-{v}.0-only", [f"gpl-{v}-notice"]) for v in "123"),
@@ -59,13 +74,32 @@ RULES = [
 ]
 
 
+#: Marks that comments put before each line.
+MARKS = r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]*"
+#: A sentence ends at a stop, but not that of "v. 2.0", or at a blank line.
+ENDS = r"(?<!\b[vV])[.!?:;]+(?=\s|$)|\n(?=\s*\n)"
+_openings = "|".join(sorted({r"[^\p{L}\p{N}]+".join(s.split()[:3]) for s in SENTENCES}))
+#: Where no stop ends a line, a known sentence may start on the next one, or any that has a capital.
+OPENINGS, CAPITALS = rf"\n(?=[^\p{{L}}\p{{N}}\n]*(?i:{_openings})\b)", r"\n(?=\s*\p{Lu})"
+
+
 def sentence_names(text: str = "text") -> Column:
-    """Names of the licence sentences of a text, in order. A sentence ends at a stop, a colon or
-    a blank line, or at a line end after which the next line starts a sentence of its own."""
+    """Names of the licence sentences of a text, in order, however its lines are wrapped.
+
+    What is no known sentence up to its stop is cut at line ends and looked up again."""
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    ends = r"[.!?:;]+(?=\s|$)|\n(?=\s*\n|\s*[\p{Lu}*#])"
-    words = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), ends), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(F.transform(words, lambda s: F.try_element_at(known, s)), lambda name: name.isNotNull())
+    none = F.array().cast("array<string>")
+
+    def names(part: Column, *cuts: str) -> Column:
+        name = F.try_element_at(known, F.trim(F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", " ")))
+        if not cuts:
+            return F.array(name)
+        smaller = F.flatten(F.transform(F.split(part, cuts[0]), lambda p: F.coalesce(names(p, *cuts[1:]), none)))
+        return F.when(name.isNotNull(), F.array(name)).when(F.contains(part, F.lit("\n")), smaller)
+
+    body = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), MARKS, "")
+    found = F.flatten(F.transform(F.split(body, ENDS), lambda p: F.coalesce(names(p, OPENINGS, CAPITALS), none)))
+    return F.filter(found, lambda name: name.isNotNull())
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
