@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, language, licences, mixing, near_duplicates, neighbours, repeated_bytes
+from starloom.llm import similar_fingerprints as fingerprints
 from starloom.llm import similar_passages as passages
 from starloom.llm import top_scores, toxicity
+from starloom.llm import vector_codes as codes
 from starloom.llm.tiles import usable_vectors
+from starloom.session import materialize
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +84,21 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier documents."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_bytes.remove_repeats(docs, digests=True)
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the component of near-equal fingerprints it is in."""
+    found = fingerprints.similar_fingerprints(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as four codebook entries, with its error, that of its label, and a digest of the codebooks."""
+    vectors = codes.whole_vectors(usable_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label"), 1024)
+    books = codes.fit_codebooks(vectors)
+    coded = materialize(codes.encode_vectors(vectors, books), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("known")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    found = coded.join(totals, F.col("label").eqNullSafe(F.col("known")))
+    return found.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 16384
 
 
-def usable_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    """(id, vector as doubles) of rows with an id and a vector of finite components."""
+def usable_vectors(vectors: DataFrame, vec_id: str, embedding: str, *others: str) -> DataFrame:
+    """(id, vector as doubles, other columns) of rows with an id and a vector of finite components."""
     finite = F.forall(F.col(embedding), lambda x: F.coalesce(~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")), F.lit(False)))
     chosen = vectors.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & finite)
-    return chosen.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+    return chosen.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"), *others)
 
 
 def block_count(rows: DataFrame, size: int) -> int:
