@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import slices, text_bytes
+from starloom.llm.words import slices, small_batches, text_bytes
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -36,7 +36,7 @@ def letter_vector(code: int) -> np.ndarray:
 def text_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(one vector per text, whether it has a letter), for a slice of texts at a time."""
     data, offsets = text_bytes(column, lower=True)
-    for a, b in slices(offsets, 1 << 19):
+    for a, b in slices(offsets, most=512):  # bounds the count matrix for short texts
         part = data[offsets[a] : offsets[b]]
         before = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])[offsets[a : b + 1] - offsets[a]]
         codes = np.frombuffer(part.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
@@ -95,7 +95,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 20_000) -> dict[str, n
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             langs, done = np.array(batch.column("lang").to_pylist(), object), 0
             for vectors, _ in text_vectors(batch.column("text")):
                 here = langs[done : done + len(vectors)]
@@ -122,7 +122,7 @@ def detect_language(docs: DataFrame, profiles: dict[str, np.ndarray], text: str
     labels = np.array([*(names or [UNKNOWN]), UNKNOWN], object)
 
     def detected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text):
             best, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
             for vectors, lettered in text_vectors(batch.column(text)):
                 cosines = _unit(vectors) @ table.T

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.words import U, mix, prefix_hash, salt, shingles, slices, span_hash, split_words, text_bytes
+from starloom.llm.words import U, mix, prefix_hash, salt, shingles, slices, small_batches, span_hash, split_words, text_bytes
 from starloom.operators.components import connected_components
 from starloom.session import materialize
 
@@ -73,9 +73,9 @@ def _throw(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, reach: n
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         data, offsets = text_bytes(batch.column("text"), lower=True)
-        for a, b in slices(offsets):
+        for a, b in slices(offsets, 1 << 20):
             found = split_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             hashes, texts, _ = shingles(found, words)
             signatures = dart_signatures(hashes, np.ones(len(hashes)), texts, b - a, bands * rows)
@@ -95,7 +95,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: i
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         data, offsets = text_bytes(batch.column("text"), lower=True)
         for a, b in slices(offsets):
             found = split_words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])

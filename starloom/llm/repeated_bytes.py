@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import U, mix, prefix_hash, slices, span_hash, text_bytes
+from starloom.llm.words import U, mix, prefix_hash, slices, small_batches, span_hash, text_bytes
 from starloom.session import forget_shuffles, materialize
 
 SAMPLE_BYTES = 16
@@ -57,7 +57,7 @@ def _rows(sample: np.ndarray, name: np.ndarray, ids: np.ndarray, start: np.ndarr
 
 def _sampled(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sampled suffixes of each text, with the first of the `strings` that are theirs."""
-    for batch in batches:
+    for batch in small_batches(batches):
         data, offsets = text_bytes(batch.column("text"))
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for a, b in slices(offsets):
@@ -121,7 +121,7 @@ def _places(chosen: np.ndarray, ids: np.ndarray, place: list[np.ndarray], is_ope
 
 def _induced(batches: Iterator[pa.RecordBatch], length: int, step: int) -> Iterator[pa.RecordBatch]:
     """One suffix for each `step` neighbouring strings of the open places of each text."""
-    for batch in batches:
+    for batch in small_batches(batches):
         batch = batch.filter(batch.column("places").is_valid())
         data, offsets = text_bytes(batch.column("text"))
         ids = batch.column("doc_id").to_numpy()
@@ -153,7 +153,7 @@ def _sorted(suffixes: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, digests: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for text, places in zip(batch.column("text"), batch.column("places")):
             body = np.frombuffer((text.as_py() or "").encode(), np.uint8)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _tables = {"up": np.ones(1, U), "down": np.ones(1, U)}
 
 WORD_BYTE = np.zeros(256, bool)
@@ -70,15 +70,24 @@ def text_bytes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts holding about `size` bytes each, one text at least."""
+def slices(offsets: np.ndarray, size: int = SLICE_BYTES, most: int = 1 << 14) -> Iterator[tuple[int, int]]:
+    """Ranges of up to `most` texts holding about `size` bytes each, one text at least."""
     first = 0
     while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + most)
         yield first, last
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, so that copies of a batch stay small."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        for a, b in slices(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), size):
+            yield batch.slice(a, b - a)
+
+
 @dataclass
 class Words:
     """Words of a slice of texts, in order: span in bytes, hash, and the text each is in."""
