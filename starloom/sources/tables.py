@@ -43,7 +43,7 @@ def read_landed_files(spark: SparkSession, tables_dir: str, dataset: str | None
     return files
 
 
-def _plain_path(uri: F.Column) -> F.Column:
+def plain_path(uri: F.Column) -> F.Column:
     """A file URI as Spark reports it, decoded to the path as named (spaces, '+', '%' kept)."""
     single = F.regexp_replace(uri, "^file:///", "file:/")
     return F.url_decode(F.regexp_replace(single, r"\+", "%2B"))
@@ -58,7 +58,7 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = False) ->
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     return reader.text(path).select(
-        _plain_path(F.col("_metadata.file_path")).alias("path"),
+        plain_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
@@ -74,6 +74,6 @@ def list_text_files(spark: SparkSession, path: str, dataset: str, recursive: boo
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     names = reader.text(path).inputFiles()
-    listed = spark.createDataFrame([(n,) for n in names], "uri string").select(_plain_path(F.col("uri")).alias("path"))
+    listed = spark.createDataFrame([(n,) for n in names], "uri string").select(plain_path(F.col("uri")).alias("path"))
     times = read_text_lines(spark, path, recursive).groupBy("path").agg(F.max("modified_at").alias("modified_at"))
     return listed.join(times, "path", "left").select("path", F.lit(dataset).alias("dataset"), "modified_at")
