@@ -187,6 +187,28 @@ def source_table_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+SOURCE_KEY = ["source_id", "adu_counts", "ccd_visit_id", "x", "y"]
+
+
+def typed_source_lines(lines: DataFrame) -> DataFrame:
+    """Rule of the typed source table: at least 5 comma fields, fields 1 to 3 64-bit integers,
+    fields 4 and 5 finite decimal numbers."""
+    numbers = {"x": 4, "y": 5}
+    p = F.col("_parts")
+    parsed = with_numbers(lines.withColumn("_parts", split_line("line", ",", 6)), "_parts", numbers)
+    for position, name in enumerate(SOURCE_KEY[:3], 1):
+        parsed = parsed.withColumn(name, as_long(field(p, position)))
+    for name in numbers:
+        parsed = parsed.withColumn(name, finite_number(_v(name), _p(name)))
+    parsed = parsed.withColumn("_n", n_fields(p))
+    complete = F.lit(True)
+    for name in SOURCE_KEY:
+        complete = complete & F.col(name).isNotNull()
+    short = F.col("_n") < 5
+    out = parsed.withColumn("valid", ~short & complete).withColumn("reason", _reason(F.col("line"), short, ~complete))
+    return drop_numbers(out, numbers).drop("_parts", "_n")
+
+
 def forced_measurement_lines(lines: DataFrame) -> DataFrame:
     """Rule of the typed forced photometry: at least 5 semicolon fields, fields 1, 2 and 5
     unsigned integers, fields 3 and 4 finite decimal numbers (no NaN, infinity, empty or quotes)."""

@@ -294,7 +294,7 @@ def forced_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, tables as views under their own names).
 
-_W = "vrows WHERE band IS NOT NULL AND psf_flux_err > 0"
+USABLE_ROWS = "vrows WHERE band IS NOT NULL AND psf_flux_err > 0"
 
 CALIBRATED_MAGNITUDES_SQL = f"""
 WITH {visit_rows_cte()}
@@ -308,18 +308,18 @@ WITH {visit_rows_cte()}
 SELECT object_id, band, count(*) AS n, avg(psf_flux) AS mean_flux,
        sum(psf_flux / psf_flux_err ^ 2) / sum(1 / psf_flux_err ^ 2) AS wmean_flux,
        stddev_samp(psf_flux) AS std_flux, min(psf_flux) AS min_flux, max(psf_flux) AS max_flux
-FROM {_W} GROUP BY object_id, band"""
+FROM {USABLE_ROWS} GROUP BY object_id, band"""
 
-_STATS = f"""
+STATS_CTE = f"""
 stats AS (
   SELECT object_id, band, count(*) AS n, sum(psf_flux / psf_flux_err ^ 2) / sum(1 / psf_flux_err ^ 2) AS wmean_flux
-  FROM {_W} GROUP BY object_id, band)"""
+  FROM {USABLE_ROWS} GROUP BY object_id, band)"""
 
 VARIABILITY_CHI2_SQL = f"""
-WITH {visit_rows_cte()}, {_STATS}
+WITH {visit_rows_cte()}, {STATS_CTE}
 SELECT object_id, band, n, sum(((psf_flux - wmean_flux) / psf_flux_err) ^ 2) AS chi2, n - 1 AS dof,
        sum(((psf_flux - wmean_flux) / psf_flux_err) ^ 2) / (n - 1) AS reduced_chi2
-FROM {_W.replace('vrows', 'vrows JOIN stats USING (object_id, band)')} AND n >= 2
+FROM {USABLE_ROWS.replace('vrows', 'vrows JOIN stats USING (object_id, band)')} AND n >= 2
 GROUP BY object_id, band, n"""
 
 VARIABLE_CANDIDATES_SQL = f"""
@@ -330,10 +330,10 @@ SELECT object_id, count(*) AS n_bands, max(reduced_chi2) AS max_reduced_chi2,
 FROM q GROUP BY object_id"""
 
 FLUX_OUTLIER_MEASUREMENTS_SQL = f"""
-WITH {visit_rows_cte()}, {_STATS}
+WITH {visit_rows_cte()}, {STATS_CTE}
 SELECT object_id, ccd_visit_id, psf_flux, psf_flux_err, flags, band, wmean_flux,
        (psf_flux - wmean_flux) / psf_flux_err AS z
-FROM {_W.replace('vrows', 'vrows JOIN stats USING (object_id, band)')} AND n >= 3
+FROM {USABLE_ROWS.replace('vrows', 'vrows JOIN stats USING (object_id, band)')} AND n >= 3
      AND abs((psf_flux - wmean_flux) / psf_flux_err) > 5"""
 
 DETECTION_COUNTS_SQL = f"""
@@ -341,7 +341,7 @@ WITH {visit_rows_cte()}
 SELECT object_id, band, count(*) AS n, count(*) FILTER (psf_flux / psf_flux_err >= 5) AS n_detected,
        min(obs_start) FILTER (psf_flux / psf_flux_err >= 5) AS first_detected,
        max(obs_start) FILTER (psf_flux / psf_flux_err >= 5) AS last_detected
-FROM {_W} GROUP BY object_id, band"""
+FROM {USABLE_ROWS} GROUP BY object_id, band"""
 
 LIGHT_CURVES_SQL = f"""
 WITH {visit_rows_cte()}
