@@ -8,12 +8,17 @@ The sample has a stated share of all tokens; cells too small for their part are
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.words import free_name
 from starloom.session import Scratch
 
 DIMENSIONS = ("source", "lang", "topic")
+#: Rounds between two looks at the shares, and looks before targets can be found out of reach.
+ROUNDS, PATIENCE = 4, 4
 
 
 def text_topic(text: str = "text") -> Column:
@@ -38,23 +43,34 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     """`cells` with `weight`, whose sums over each dimension match its target shares.
 
     `targets` maps a dimension to (dimension, target); cells without a target weigh nothing.
-    Targets that no weights can meet at once end at the round that stops getting closer."""
+    Rounds go on until no share is off by more than `tolerance` of its target. Targets that no
+    weights can meet at once are told from slow ones by doubling the rounds: if that brings the
+    shares no closer, a warning says how far off they stay."""
     scratch = Scratch(cells.sparkSession, "cell-weights")
     for name, table in targets.items():
         cells = cells.join(table.withColumnRenamed("target", f"{name}_target"), name)
-    cells = scratch.write(cells.withColumn("weight", F.col("tokens").cast("double")).withColumn("off", F.lit(1.0)))
-    off = float("inf")
+    cells = scratch.write(cells.withColumn("weight", F.col("tokens").cast("double")))
+    found = []
     while True:
-        step = cells
-        for name in targets:
-            share = F.col(f"{name}_target") / F.sum("weight").over(Window.partitionBy(name))
-            step = step.withColumn("off", F.lit(0.0) if name == next(iter(targets)) else F.greatest("off", F.abs(1 - share)))
-            step = step.withColumn("weight", F.col("weight") * share)
-        cells = scratch.write(step)
+        for _ in range(ROUNDS):
+            for name in targets:
+                cells = cells.withColumn("weight", F.col("weight") * F.col(f"{name}_target") / _share("weight", name))
+        # The last dimension is met exactly; the others show what is left to do.
+        misses = [F.abs(1 - _share("weight", name) / F.col(f"{name}_target")) for name in targets]
+        cells = scratch.write(cells.withColumn("off", F.greatest(*misses) if len(misses) > 1 else misses[0]))
         scratch.drop_all_but(1)
-        before, off = off, cells.agg(F.max("off")).first()[0] or 0.0
-        if off <= tolerance or off >= before * 0.99:
+        found.append(cells.agg(F.max("off")).first()[0] or 0.0)
+        half = len(found) // 2
+        stuck = half >= PATIENCE and min(found[half:]) > 0.9 * min(found[:half])
+        if found[-1] <= tolerance or stuck:
+            if stuck:
+                logging.getLogger(__name__).warning("no weights meet all target shares: one stays off by %.1f%%", 100 * found[-1])
             return cells.select(*targets, "tokens", "weight")
+        cells = cells.drop("off")
+
+
+def _share(weight: str, dimension: str) -> Column:
+    return F.sum(weight).over(Window.partitionBy(dimension))
 
 
 def sample_scale(cells: DataFrame, share: float) -> float:
@@ -111,10 +127,11 @@ def mix_sources(docs: DataFrame, exponent: float = 0.7, share: float = 0.5, text
     share a doc_id share their fate. Columns of `docs` with the added names are replaced."""
     docs = docs.drop("topic", "n_tokens", "weight", "probability")
     cells = mixture(docs, exponent, share, text)
-    rates = cells.select(*(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), "weight", "probability")
+    names = {name: free_name(f"cell_{name}", docs.columns) for name in DIMENSIONS}
+    rates = cells.select(*(F.col(name).alias(other) for name, other in names.items()), "weight", "probability")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52)
     marked = docs.withColumns({"topic": text_topic(text), "n_tokens": _tokens(text)})
     source, lang = _groups()
-    same = (source == F.col("cell_source")) & (lang == F.col("cell_lang")) & (F.col("topic") == F.col("cell_topic"))
+    same = (source == F.col(names["source"])) & (lang == F.col(names["lang"])) & (F.col("topic") == F.col(names["topic"]))
     kept = marked.where("n_tokens > 0").join(rates, same).where(drawn < F.col("probability"))
     return kept.select(*docs.columns, "topic", "n_tokens", "weight", "probability")

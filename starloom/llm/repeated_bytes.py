@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import U, mix, prefix_hash, slices, small_batches, span_hash, text_bytes
+from starloom.llm.words import U, free_name, mix, prefix_hash, slices, small_batches, span_hash, text_bytes
 from starloom.session import forget_shuffles, materialize
 
 SAMPLE_BYTES = 16
@@ -183,16 +183,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", digest
     text: repeated rows are treated alike, and never repeat each other. Columns of `docs`
     with the added names are replaced."""
     names = ("n_bytes", "n_removed", "n_spans", "kept_sha256" if digests else "kept", "places")
-    docs = docs.drop(*names).withColumnRenamed(text, "text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    other_text = free_name("text_", docs.columns)  # where the text to clean is another column than `text`
+    docs = docs.drop(*(n for n in names if n != text))
+    if text != "text":
+        docs = docs.withColumnsRenamed({"text": other_text}).withColumnRenamed(text, "text")
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     found = materialize(_sorted(texts.mapInArrow(lambda b: _sampled(b, length), SUFFIXES)), "suffixes")
     forget_shuffles(docs.sparkSession)
     others = [c for c in docs.columns if c != "text"]
+    owner = free_name("place_id", docs.columns)
 
     def beside(places: DataFrame) -> DataFrame:
         """The documents, each with its places; always the same join, so that Spark shuffles the texts once."""
-        grouped = places.groupBy(F.col("doc_id").alias("place_id")).agg(F.collect_list(F.struct("start", "strings", "ahead")).alias("places"))
-        return docs.join(grouped, F.col("doc_id") == F.col("place_id"), "left").select(*others, "text", "places")
+        grouped = places.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list(F.struct("start", "strings", "ahead")).alias("places"))
+        return docs.join(grouped, F.col("doc_id") == F.col(owner), "left").select(*others, "text", "places")
 
     repeats = found.where("not open")
     for step in STEPS:
@@ -203,4 +208,4 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", digest
     fields = docs.select(*others).schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), (names[3], "string")):
         fields = fields.add(name, kind)
-    return joined.mapInArrow(lambda b: _cut(b, length, digests), fields)
+    return joined.mapInArrow(lambda b: _cut(b, length, digests), fields).withColumnsRenamed({other_text: "text"} if text != "text" else {})

@@ -24,6 +24,13 @@ WORD_BYTE = np.zeros(256, bool)
 WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """`name`, or the first of name_, name__, ... that no column of a table has, whatever its case."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> U(32))) * U(0xD6E8FEB86659FD93)
