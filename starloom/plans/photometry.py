@@ -176,58 +176,83 @@ def flag_bits(meas: DataFrame, max_bit: int = 30) -> DataFrame:
     ).select(F.col("bit").cast("int").alias("bit"), "n_measurements", "n_objects")
 
 
-PERIOD_SCHEMA = "object_id long, band string, period_days double, power double, n_points long"
+#: Points of a curve that one task takes; longer curves are dealt over several.
+CURVE_BLOCK = 4096
+CURVE_SUMS = ["c", "s", "yc", "ys", "c2", "s2"]
 
 
-STRIP = 4096
+def _curve_sums(t, y, w, first: float, step: float, count: int) -> list:
+    """Sums over a curve's points of w cos, w sin, w y cos, w y sin, w cos 2x and w sin 2x, with x = 2 pi f t,
+    for `count` frequencies f from `first` on.
 
+    A frequency is a coarse step plus a fine one, so its waves are products of two, and the sums
+    over all points one matrix product; only the square root of `count` waves are computed."""
+    import numpy as np
+
+    fine = int(np.ceil(np.sqrt(count)))
+    low = np.exp(2j * np.pi * step * np.arange(fine)[:, None] * t)
+    high = np.exp(2j * np.pi * (first + step * fine * np.arange(-(-count // fine))[:, None]) * t)
+    waves = [((high * w) @ low.T), ((high * (w * y)) @ low.T), ((high * high * w) @ (low * low).T)]
+    return [part.ravel()[:count] for wave in waves for part in (wave.real, wave.imag)]
+
+
+def _curve_power(c, s, yc, ys, c2, s2):
+    """Numerator and denominator of the generalised Lomb-Scargle power (floating mean), times the curve's
+    variance; columns and arrays alike. Weights must add up to 1, and the weighted mean of y be 0."""
+    cc, ss, cs = (1 + c2) / 2 - c * c, (1 - c2) / 2 - s * s, s2 / 2 - c * s
+    return ss * yc * yc + cc * ys * ys - 2 * cs * yc * ys, cc * ss - cs * cs
 
-def _strip_power(f_lo: float, f_hi: float):
-    """Power of a curve's generalised Lomb-Scargle periodogram over one strip of its frequencies.
 
-    Built as a closure so Spark ships it to the Python workers by value. Frequencies are
-    taken few at a time for long curves, so arrays stay at about a million values."""
+#: Below this the points lie at so few phases of a frequency that any curve fits them.
+LEAST_SPREAD = 1e-10
+
+
+def _best_of_curves(f_lo: float, f_hi: float):
+    """Best frequency of each short curve. A closure, so that Spark ships it to the Python workers by value."""
+    import numpy as np
+    import pyarrow as pa
+
+    def best(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                curve = batch.slice(i, 1)
+                t, y, w = (curve.column(c).flatten().to_numpy() for c in ("t", "y", "w"))
+                n, variance = curve.column("n_freq")[0].as_py(), float((w * y * y).sum())
+                above, below = _curve_power(*_curve_sums(t, y, w, f_lo, (f_hi - f_lo) / (n - 1), n))
+                usable = (below > LEAST_SPREAD) & (variance > 0)
+                if usable.any():
+                    power = np.where(usable, above / np.where(usable, below * variance, 1), -np.inf)
+                    k = int(np.argmax(power))
+                    names = ["object_id", "band", "n_freq", "n_points"]
+                    yield pa.RecordBatch.from_arrays([*(curve.column(c) for c in names), pa.array([k]), pa.array([power[k]])], [*names, "k", "power"])
+
+    return best
+
+
+def _sums_of_block(f_lo: float, f_hi: float):
     import numpy as np
     import pandas as pd
 
-    def best(pdf):
-        t, y, w = (pdf[c].to_numpy() for c in ("t", "y", "w"))
-        n, strip = int(pdf["n_freq"].iloc[0]), int(pdf["strip"].iloc[0])
-        w = w / w.sum()
-        y = y - (w * y).sum()
-        numbers = np.arange(strip * STRIP, min(n, (strip + 1) * STRIP))
-        freqs = f_lo + numbers * ((f_hi - f_lo) / (n - 1))
-        power = np.full(len(freqs), np.nan)
-        some = max(1, (1 << 20) // len(t))
-        for lo in range(0, len(freqs), some):
-            ph = 2 * np.pi * freqs[lo:lo + some, None] * t[None, :]
-            c, s = np.cos(ph), np.sin(ph)
-            C, S = c @ w, s @ w
-            YC, YS = c @ (w * y), s @ (w * y)
-            CC, SS, CS = (c * c) @ w - C * C, (s * s) @ w - S * S, (c * s) @ w - C * S
-            with np.errstate(divide="ignore", invalid="ignore"):
-                power[lo:lo + some] = (SS * YC**2 + CC * YS**2 - 2 * CS * YC * YS) / ((w * y * y).sum() * (CC * SS - CS**2))
-        usable = np.isfinite(power)
-        k = int(np.argmax(np.where(usable, power, -np.inf)))
-        return pd.DataFrame({
-            "object_id": [int(pdf["object_id"].iloc[0])], "band": [pdf["band"].iloc[0]], "period_days": [1.0 / freqs[k]],
-            "power": [float(power[k])], "n_points": [len(pdf)],
-        })[[bool(usable.any())]]
+    def sums(pdf):
+        n = int(pdf["n_freq"].iloc[0])
+        found = _curve_sums(*(pdf[c].to_numpy() for c in ("t", "y", "w")), f_lo, (f_hi - f_lo) / (n - 1), n)
+        return pd.DataFrame({"object_id": pdf["object_id"].iloc[0], "band": pdf["band"].iloc[0], "k": np.arange(n)} | dict(zip(CURVE_SUMS, found)))
 
-    return best
+    return sums
 
 
 def best_periods(
-    rows: DataFrame, chosen: DataFrame, min_period_days: float = 0.1, max_period_days: float = 100.0, oversample: float = 5.0
+    rows: DataFrame, chosen: DataFrame, min_period_days: float = 0.1, max_period_days: float = 100.0, oversample: float = 5.0,
+    block: int = CURVE_BLOCK,
 ) -> DataFrame:
     """Best period of each chosen object by the generalised Lomb-Scargle periodogram
     (floating mean, error weights); one row per object, null where no curve has a period.
 
     Each curve (object, band) is scored on a uniform frequency grid between the period
     bounds, oversampled relative to its own time span so no peak falls between trial
-    frequencies. The grid is cut into strips that are scored as groups of their own, so a
-    long curve or a long span spreads over many tasks. The best band of an object is the one
-    with the highest power.
+    frequencies. Power comes from sums over the points, so a curve of more than `block` points is
+    dealt over several tasks, whose sums are added per frequency. The best band of an object
+    is the one with the highest power.
     """
     f_lo, f_hi = 1.0 / max_period_days, 1.0 / min_period_days
     pts = weighted(rows).join(chosen.select("object_id"), "object_id", "left_semi")
@@ -235,10 +260,32 @@ def best_periods(
     pts = materialize(pts, "periodogram-points")
     # Peaks are about 1/span wide.
     n_freq = F.greatest(F.lit(2), F.floor(F.lit((f_hi - f_lo) * oversample) * (F.max("t") - F.min("t"))) + 1).cast("long")
-    strips = pts.groupBy(*GROUP).agg(n_freq.alias("n_freq"))
-    strips = strips.withColumn("strip", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_freq") - 1) / STRIP))))
-    per_strip = pts.join(strips, GROUP).repartition(*GROUP, "strip").groupBy(*GROUP, "strip").applyInPandas(_strip_power(f_lo, f_hi), PERIOD_SCHEMA)
-    best = per_strip.groupBy("object_id").agg(F.max(F.struct("power", "band", "period_days", "n_points")).alias("_o"))
+    curves = pts.groupBy(*GROUP).agg(
+        n_freq.alias("n_freq"), F.min("t").alias("start"), F.sum("w").alias("total"), (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("mean"),
+        F.count(F.lit(1)).alias("n_points"),
+    )
+    scaled = pts.join(curves, GROUP).select(
+        *GROUP, "n_freq", "n_points", (F.col("t") - F.col("start")).alias("t"), (F.col("y") - F.col("mean")).alias("y"), (F.col("w") / F.col("total")).alias("w")
+    )
+    # Curves are small but take long, so their number decides on tasks, not their size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = scaled.where(F.col("n_points") <= block).groupBy(*GROUP, "n_freq", "n_points").agg(*(F.collect_list(c).alias(c) for c in ("t", "y", "w")))
+    short = lists.repartition(tasks, F.xxhash64(*GROUP)).mapInArrow(
+        _best_of_curves(f_lo, f_hi), "object_id long, band string, n_freq long, n_points long, k long, power double"
+    )
+    long = scaled.where(F.col("n_points") > block)
+    dealt = long.withColumn("part", F.pmod(F.xxhash64("t", "y", "w"), F.ceil(F.col("n_points") / F.lit(block))))
+    fields = "object_id long, band string, k long, " + ", ".join(f"{c} double" for c in CURVE_SUMS)
+    sums = dealt.repartition(tasks, *GROUP, "part").groupBy(*GROUP, "part").applyInPandas(_sums_of_block(f_lo, f_hi), fields)
+    sums = sums.groupBy(*GROUP, "k").agg(*(F.sum(c).alias(c) for c in CURVE_SUMS))
+    above, below = _curve_power(*map(F.col, CURVE_SUMS))
+    variance = long.groupBy(*GROUP, "n_freq", "n_points").agg(F.sum(F.col("w") * F.col("y") * F.col("y")).alias("variance")).where("variance > 0")
+    powers = sums.where(below > LEAST_SPREAD).select(*GROUP, "k", (above / below).alias("power"))
+    peaks = powers.groupBy(*GROUP).agg(F.max(F.struct("power", (-F.col("k")).alias("k"))).alias("peak")).join(variance, GROUP)
+    peaks = peaks.select(*GROUP, (-F.col("peak.k")).alias("k"), "n_freq", (F.col("peak.power") / F.col("variance")).alias("power"), "n_points")
+    period = 1 / (F.lit(f_lo) + F.col("k") * F.lit(f_hi - f_lo) / (F.col("n_freq") - 1))
+    found = short.unionByName(peaks).withColumn("period_days", period)
+    best = found.groupBy("object_id").agg(F.max(F.struct("power", "band", "period_days", "n_points")).alias("_o"))
     return chosen.select("object_id").distinct().join(best, "object_id", "left").select(
         "object_id", *(F.col("_o")[c].alias(c) for c in ("band", "period_days", "power", "n_points"))
     )
@@ -276,8 +323,8 @@ def light_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def periodicity_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = visit_rows(spark, tables_dir)
-    return best_periods(rows, candidates(chi2(rows)))
+    rows = materialize(visit_rows(spark, tables_dir), "period-rows")  # read three times below
+    return best_periods(rows, materialize(candidates(chi2(rows)).select("object_id"), "period-objects"))
 
 
 def visit_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

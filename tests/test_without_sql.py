@@ -139,6 +139,9 @@ def test_periodogram_recovers_a_planted_period(spark):
     power, k = _gls_best(t, y, np.full(len(y), 10.0), freqs)
     assert math.isclose(best[0].period_days, 1.0 / freqs[k], rel_tol=1e-9)
     assert math.isclose(best[0].power, power, rel_tol=1e-6)
+    dealt = photometry.best_periods(curve, chosen, block=20).collect()  # a long curve's points are dealt over tasks
+    assert dealt[0].period_days == best[0].period_days and dealt[0].n_points == 120
+    assert math.isclose(dealt[0].power, power, rel_tol=1e-6)
 
 
 def test_every_chosen_object_gets_a_row(spark):
