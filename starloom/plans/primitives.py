@@ -110,7 +110,7 @@ def sum_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.total_adu_sum(spark, tables_dir).select("n_files")
+    return read_landed_files(spark, tables_dir, "source_table").agg(F.count(F.lit(1)).alias("n_files"))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

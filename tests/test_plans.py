@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starloom.plans import catalog, export, files, measurements, photometry, selection, sky
+from starloom.plans import catalog, export, files, measurements, photometry, primitives, selection, sky
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
@@ -51,3 +51,8 @@ def test_parse_stays_in_one_projection(spark, sf0001):
     # The validity flag is read after the parse, never copied into a filter below it.
     plan = plan_of(measurements.forced_source_to_table(spark, sf0001))
     assert plan.count("split(line") == 1
+
+
+def test_counting_files_reads_no_lines(spark, sf0001):
+    plan = plan_of(primitives.count_files(spark, sf0001))
+    assert "landed_files.parquet" in plan and "source_table_lines" not in plan
