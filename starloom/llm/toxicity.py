@@ -24,6 +24,8 @@ PREFIXES = (6, 8)
 REPEATS = (2, 4)
 #: Texts added to each label's term counts; weight decay; standard errors that a term's share of label 1 must be off.
 SMOOTHING, DECAY, CERTAINTY = 2.0, 1e-3, 4.0
+#: Labelled texts, and share of them, that a term must be in to interact with others although it tells nothing by itself.
+FREQUENT, COMMON = 20, 0.05
 
 
 @dataclass
@@ -68,7 +70,8 @@ def fit(
     """Fit on texts given as term arrays by adaptive gradient steps on the log loss.
 
     Steps are scaled by each term's smoothed log odds in the labelled texts, so that terms
-    whose share of label 1 could be chance have no weight."""
+    whose share of label 1 could be chance have no weight. Such terms still interact with
+    others where they are common (see FREQUENT and COMMON)."""
     rng = np.random.default_rng(seed)
     size = 1 << bits
     model = FactorizationMachine(0.0, np.zeros(size, np.float32), np.zeros((size, factors), np.float32))
@@ -81,10 +84,12 @@ def fit(
     gain = np.log(odds[1] / odds[0]).astype(np.float32)
     total = found[0] + found[1]
     gain[np.abs(found[1] - total * rate) < CERTAINTY * np.sqrt(total * rate * (1 - rate) + 0.3)] = 0
+    # Terms that tell nothing by themselves can do so in pairs, so all that are met often enough get factors.
+    reach = np.where((gain == 0) & (total >= max(FREQUENT, COMMON * len(labels))), np.float32(1), gain)
     weights, parts = np.full(size, 0.2, np.float32), rng.normal(0, 0.05, (size, factors)).astype(np.float32)
     seen_w, seen_v = np.full(size, 1e-2, np.float32), np.full((size, factors), 1e-2, np.float32)
-    model.weights, model.factors = weights * gain, parts * gain[:, None]
-    terms = [t[gain[t] != 0] for t in terms]
+    model.weights, model.factors = weights * gain, parts * reach[:, None]
+    terms = [t[reach[t] != 0] for t in terms]
     for _ in range(epochs):
         order = rng.permutation(len(labels))
         for batch in np.array_split(order, max(1, len(order) // 64)):
@@ -94,21 +99,21 @@ def fit(
             model.bias -= 0.05 * float(error.mean())
             if not len(flat):
                 continue
-            per_term = np.repeat(error / len(batch), counts) * gain[flat]
+            per_term = np.repeat(error / len(batch), counts)
             ids, at = np.unique(flat, return_inverse=True)
             picked = model.factors[flat]
             full = np.flatnonzero(counts)
             sums = np.zeros((len(batch), factors), np.float32)
             sums[full] = np.add.reduceat(picked, (np.cumsum(counts) - counts)[full], axis=0)
-            pull = per_term[:, None] * (np.repeat(sums, counts, axis=0) - picked)
-            grad_w = np.bincount(at, per_term, len(ids)) + DECAY * (weights[ids] - 0.2)
+            pull = (per_term * reach[flat])[:, None] * (np.repeat(sums, counts, axis=0) - picked)
+            grad_w = np.bincount(at, per_term * gain[flat], len(ids)) + DECAY * (weights[ids] - 0.2)
             grad_v = np.stack([np.bincount(at, pull[:, f], len(ids)) for f in range(factors)], axis=1) + DECAY * parts[ids]
             seen_w[ids] += grad_w**2
             seen_v[ids] += grad_v**2
             weights[ids] -= 0.05 * grad_w / np.sqrt(seen_w[ids])
             parts[ids] -= 0.02 * grad_v / np.sqrt(seen_v[ids])
             model.weights[ids] = weights[ids] * gain[ids]
-            model.factors[ids] = parts[ids] * gain[ids, None]
+            model.factors[ids] = parts[ids] * reach[ids, None]
     return model
 
 
