@@ -8,6 +8,7 @@ its ends and sums, so it grows with the years of the survey and not with the mea
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,20 @@ def season_function(gap_days: int = SEASON_GAP_DAYS):
     gap, fields = gap_days * 86_400_000_000, list(SEASON_FIELDS)
 
     def seasons_of_group(key, batches, state):
-        seasons = pd.DataFrame(dict(zip(fields, state.get)) if state.exists else {f: [] for f in fields})
+        known = [np.array(part) for part in state.get] if state.exists else None
         for pdf in batches:
-            new = pd.DataFrame({"first": pdf["at"], "last": pdf["at"], "n": 1, "weight": pdf["w"], "weighted_flux": pdf["w"] * pdf["psf_flux"]})
-            both = pd.concat([seasons, new]) if len(seasons) else new
-            both = both.sort_values(["first", "last"], kind="stable")
+            at, w, flux = (pdf[c].to_numpy() for c in ("at", "w", "psf_flux"))
+            new = [at, at, np.ones(len(at), np.int64), w, w * flux]
+            both = [np.concatenate(pair) for pair in zip(known, new)] if known else new
+            order = np.argsort(both[0], kind="stable")
+            first, last, *sums = (part[order] for part in both)
             # A season starts where everything before has ended more than a gap ago.
-            number = (both["first"] - both["last"].cummax().shift() > gap).cumsum()
-            seasons = both.groupby(number).agg({"first": "min", "last": "max", "n": "sum", "weight": "sum", "weighted_flux": "sum"})
-        state.update(tuple(seasons[f].tolist() for f in fields))
-        yield pd.DataFrame({"object_id": [key[0]], "band": [key[1]], **{f: [seasons[f].tolist()] for f in fields}})
+            ended = np.maximum.accumulate(last)
+            starts = np.flatnonzero(np.concatenate([[True], first[1:] - ended[:-1] > gap]))
+            known = [first[starts], np.maximum.reduceat(last, starts), *(np.add.reduceat(part, starts) for part in sums)]
+        seasons = [part.tolist() for part in known]
+        state.update(tuple(seasons))
+        yield pd.DataFrame({"object_id": [key[0]], "band": [key[1]], **{f: [part] for f, part in zip(fields, seasons)}})
 
     return seasons_of_group
 
