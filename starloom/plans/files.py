@@ -17,9 +17,9 @@ from starloom.functions.fields import as_long, field, split_line
 from starloom.operators.validity import source_table_lines
 from starloom.plans.sql_rules import SOURCE_TABLE_CTE
 from starloom.plans.sql_rules import as_int as as_int_sql
-from starloom.sinks.text import write_lines, write_set_aside
+from starloom.session import Scratch
+from starloom.sinks.text import refuse_existing, write_lines, write_set_aside
 from starloom.sources.tables import LINE_TABLES, read_landed_files, read_lines, read_table
-from starloom.operators.rows import keep_rejected
 
 EXACT = "decimal(38,0)"
 REPORT_TEXT = ": sum of values 2d field = "
@@ -31,7 +31,11 @@ def _zero_exact():
 
 def file_totals(lines: DataFrame, files: DataFrame) -> DataFrame:
     """path, total (exact, never wrapping) and the report line, one row per listed file."""
-    sums = source_table_lines(lines).groupBy("path").agg(F.sum(F.col("adu").cast(EXACT)).alias("total"))
+    return reported(source_table_lines(lines).groupBy("path").agg(F.sum(F.col("adu").cast(EXACT)).alias("total")), files)
+
+
+def reported(sums: DataFrame, files: DataFrame) -> DataFrame:
+    """Every listed file with its total, 0 where `sums` has none, and its report line."""
     total = F.coalesce(F.col("total"), _zero_exact()).cast(EXACT)
     return (
         files.select("path")
@@ -172,12 +176,21 @@ class FileSumsReport:
 
 def run_file_sums(lines: DataFrame, files: DataFrame, report_out: str, rejected_out: str) -> FileSumsReport:
     """Write one report line per file (empty files included) as text, set rejected lines aside
-    and return the number of files. Per-file sums are partial aggregates merged through one
-    small shuffle, so no file is ever held in memory."""
-    totals = file_totals(lines, files)
-    write_lines(totals, "report", report_out)
-    rejected = keep_rejected(source_table_lines(lines))
-    write_set_aside(rejected, rejected_out)
+    and return the number of files.
+
+    One scan gives both outputs: lines are grouped by file, and rejected lines each by themselves,
+    so that sums merge before the one shuffle and no file is ever held in memory."""
+    refuse_existing(lines.sparkSession, report_out, rejected_out)
+    judged = source_table_lines(lines)
+    set_aside = F.col("reason").isNotNull()
+    traced = [c for c in ("line_no", "line", "reason") if c in judged.columns]
+    own = F.when(set_aside, F.monotonically_increasing_id()).alias("own")
+    tagged = judged.select("path", own, *[F.when(set_aside, F.col(c)).alias(c) for c in traced], F.col("adu").cast(EXACT).alias("adu"))
+    scratch = Scratch(lines.sparkSession, "file-sums")
+    staged = scratch.write(tagged.groupBy("path", "own", *traced).agg(F.sum("adu").alias("total")))
+    write_lines(reported(staged.where("own is null").select("path", "total"), files), "report", report_out)
+    write_set_aside(staged.where("own is not null"), rejected_out)
+    scratch.drop_all_but(0)
     return FileSumsReport(n_files=files.count())
 
 

@@ -3,7 +3,7 @@
 Three independent tests are applied to every valid line: object id above a threshold,
 right ascension above 90 degrees (NaN never passes) and the u-band ellipticity
 component in an open range. All counts come from one aggregate over one scan; the
-selection job also writes the passing ids, observing the counts during that same write.
+selection job also writes the passing ids and sets rejected lines aside, from that same scan.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from starloom.plans.sql_rules import wide_selection_cte
 from starloom.operators.validity import id_passes, ra_passes, ue1_passes, wide_selection_lines
-from starloom.sinks.text import write_lines, write_set_aside
+from starloom.session import Scratch
+from starloom.sinks.text import refuse_existing, write_lines, write_set_aside
 from starloom.sources.tables import read_landed_files, read_lines
-from starloom.operators.rows import keep_rejected, keep_rows, keep_valid
+from starloom.operators.rows import keep_rows, keep_valid
 
 
 def _count_exprs():
@@ -72,15 +73,24 @@ def run_catalog_selection(lines: DataFrame, ids_out: str, rejected_out: str) ->
     """Write the ids passing the id test as text (one plain integer per line, repeats kept),
     set rejected lines aside, and return the three counts.
 
-    The counts are observed while the ids are written, so the catalog is scanned once for
-    both; refusing an existing output folder happens before any work.
+    The catalog is scanned once: the rows that either output needs are staged while the counts
+    are observed, and both outputs are written from the staged rows. An existing output folder
+    is refused before any work.
     """
+    refuse_existing(lines.sparkSession, ids_out, rejected_out)
     observation = Observation("catalog_selection")
-    parsed = wide_selection_lines(lines)
-    observed = parsed.observe(observation, *_count_exprs())
-    write_lines(keep_rows(observed, F.col("valid") & id_passes(), ["object_id"]), F.col("object_id"), ids_out)
+    observed = wide_selection_lines(lines).observe(observation, *_count_exprs())
+    selected, set_aside = F.col("valid") & id_passes(), F.col("reason").isNotNull()
+    traced = [c for c in ("path", "line_no", "line", "reason") if c in observed.columns]
+    needed = observed.select(
+        (selected | set_aside).alias("needed"), F.when(selected, F.col("object_id")).alias("object_id"), *[F.when(set_aside, F.col(c)).alias(c) for c in traced]
+    )
+    scratch = Scratch(lines.sparkSession, "catalog-selection")
+    staged = scratch.write(keep_rows(needed, "needed"))
     counts = observation.get
-    write_set_aside(keep_rejected(parsed), rejected_out)
+    write_lines(staged.where("object_id is not null"), "object_id", ids_out)
+    write_set_aside(staged.where("reason is not null"), rejected_out)
+    scratch.drop_all_but(0)
     return SelectionReport(**{k: int(counts[k]) for k in ("n_id", "n_ra", "n_ue1", "n_rejected")})
 
 

@@ -6,10 +6,19 @@ and the directory must not exist yet: a job never appends to or replaces earlier
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Refuse an output folder that is there already as Spark's writers do, but before a job does any work for it."""
+    for name in paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            raise AnalysisException(f"output folder exists already: {name}")
+
+
 def write_lines(df: DataFrame, column: str | Column, path: str) -> None:
     """Write one text line per row; refuses an existing directory."""
     col = F.col(column) if isinstance(column, str) else column

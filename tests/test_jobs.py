@@ -121,3 +121,21 @@ def test_upsert_snapshot_without_commit_is_ignored(spark, sf001, workdir):
     # A snapshot written by a run that stopped before its commit.
     before.limit(3).withColumn("modified_at", F.current_timestamp()).write.parquet(f"{table}/snapshots/batch=stopped")
     assert upsert.current_table(spark, table).count() == before.count()
+
+
+@pytest.mark.parametrize("job", ["selection", "sums"])
+def test_jobs_read_their_lines_once(spark, sf0001, workdir, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    lines = read_lines(spark, sf0001, "object_wide" if job == "selection" else "source_table")
+    watched = lines.mapInPandas(counted, lines.schema)
+    if job == "selection":
+        selection.run_catalog_selection(watched, f"{workdir}/ids", f"{workdir}/rejected")
+    else:
+        files.run_file_sums(watched, read_landed_files(spark, sf0001, "source_table"), f"{workdir}/report", f"{workdir}/rejected")
+    assert read.value == lines.count()
