@@ -1,8 +1,8 @@
-"""Latest-wins selection per key, as one partial aggregation (no window, no sort).
+"""Latest-wins selection per key, as one partial aggregation (no window).
 
 The winner of a key is the row with the largest ordering struct; `max_by` returns the
 winning row's payload and merges partially on the map side, so a key holding many rows
-costs no more than a cold one.
+costs no more than a cold one. Spark sorts the rows by key for it, as the winner holds text.
 """
 
 from __future__ import annotations
