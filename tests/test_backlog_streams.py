@@ -33,3 +33,10 @@ def test_file_sums_of_a_backlog(spark, workdir, backlog):
     jobs.sum_files_as_they_land(spark, backlog[0], f"{workdir}/log", f"{workdir}/checkpoint")
     assert jobs.streamed_file_sums(spark, f"{workdir}/log").count() == 6
     assert batches(f"{workdir}/log") == 1
+
+
+def test_flux_alerts_of_a_backlog(spark, workdir, backlog):
+    jobs.raise_flux_alerts(spark, *backlog, f"{workdir}/alerts", f"{workdir}/history", f"{workdir}/checkpoint")
+    found = jobs.published_alerts(spark, f"{workdir}/alerts").orderBy("ccd_visit_id").collect()
+    assert [(r["ccd_visit_id"], r["n_history"], round(r["wmean"], 6)) for r in found] == [(4, 4, 1.0), (5, 5, 2.6)]
+    assert batches(f"{workdir}/alerts") == 1
