@@ -40,3 +40,11 @@ def test_flux_alerts_of_a_backlog(spark, workdir, backlog):
     found = jobs.published_alerts(spark, f"{workdir}/alerts").orderBy("ccd_visit_id").collect()
     assert [(r["ccd_visit_id"], r["n_history"], round(r["wmean"], 6)) for r in found] == [(4, 4, 1.0), (5, 5, 2.6)]
     assert batches(f"{workdir}/alerts") == 1
+
+
+def test_ingest_of_a_backlog(spark, workdir, backlog):
+    jobs.ingest_forced(spark, backlog[0], f"{workdir}/table", f"{workdir}/rejected", f"{workdir}/checkpoint")
+    table = jobs.ingested_measurements(spark, f"{workdir}/table")
+    landed = table.selectExpr("ccd_visit_id", "unix_seconds(landed_at) s").orderBy("ccd_visit_id").collect()
+    assert [tuple(r) for r in landed] == [(i, int(START.timestamp()) + 86_400 * i) for i in range(6)]
+    assert batches(f"{workdir}/table") == 1
