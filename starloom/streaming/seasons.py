@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starloom.functions.photometry import normal_band
 from starloom.plans.photometry import GROUP, weighted
-from starloom.streaming.jobs import stream_measurements
+from starloom.streaming.jobs import distinct_measurements
 from starloom.streaming.landing import (
     LINE_STREAM_SCHEMA,
     latest_from_log,
@@ -66,7 +66,7 @@ def follow_seasons(
     logs the seasons of the objects it touched; repeated measurements count once."""
     use_disk_backed_state(spark)
     visits = ccd_visit.select("ccd_visit_id", "obs_start", normal_band(F.col("band")).alias("band"))
-    rows = weighted(stream_measurements(read_landing(spark, landing_dir, LINE_STREAM_SCHEMA)).join(visits, "ccd_visit_id"))
+    rows = weighted(distinct_measurements(read_landing(spark, landing_dir, LINE_STREAM_SCHEMA)).join(visits, "ccd_visit_id"))
     points = rows.select(*GROUP, F.unix_micros("obs_start").alias("at"), "w", "psf_flux")
     seasons = points.groupBy(*GROUP).applyInPandasWithState(
         season_function(gap_days), f"object_id long, band string, {SEASONS_SCHEMA}", SEASONS_SCHEMA, "update", GroupStateTimeout.NoTimeout

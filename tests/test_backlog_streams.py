@@ -48,3 +48,9 @@ def test_ingest_of_a_backlog(spark, workdir, backlog):
     landed = table.selectExpr("ccd_visit_id", "unix_seconds(landed_at) s").orderBy("ccd_visit_id").collect()
     assert [tuple(r) for r in landed] == [(i, int(START.timestamp()) + 86_400 * i) for i in range(6)]
     assert batches(f"{workdir}/table") == 1
+
+
+def test_measurement_counts_of_a_backlog(spark, workdir, backlog):
+    jobs.count_measurements_per_object(spark, backlog[0], f"{workdir}/log", f"{workdir}/checkpoint")
+    assert jobs.measurement_counts(spark, f"{workdir}/log").first()["n_measurements"] == 6
+    assert batches(f"{workdir}/log") == 1
