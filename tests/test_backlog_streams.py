@@ -54,3 +54,11 @@ def test_measurement_counts_of_a_backlog(spark, workdir, backlog):
     jobs.count_measurements_per_object(spark, backlog[0], f"{workdir}/log", f"{workdir}/checkpoint")
     assert jobs.measurement_counts(spark, f"{workdir}/log").first()["n_measurements"] == 6
     assert batches(f"{workdir}/log") == 1
+
+
+def test_nightly_counts_of_a_backlog(spark, workdir, backlog):
+    """The last delivery and its repeat are far behind the fifth; no other is late."""
+    report = jobs.count_nightly_bands(spark, *backlog, f"{workdir}/log", f"{workdir}/checkpoint")
+    assert report.n_late == 2
+    assert jobs.nightly_band_counts(spark, f"{workdir}/log").count() == 5
+    assert batches(f"{workdir}/log") == 1
