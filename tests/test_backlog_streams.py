@@ -5,7 +5,7 @@ import glob
 
 import pytest
 
-from starloom.streaming import jobs
+from starloom.streaming import jobs, seasons
 
 START = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -62,3 +62,9 @@ def test_nightly_counts_of_a_backlog(spark, workdir, backlog):
     assert report.n_late == 2
     assert jobs.nightly_band_counts(spark, f"{workdir}/log").count() == 5
     assert batches(f"{workdir}/log") == 1
+
+
+def test_seasons_of_a_backlog(spark, workdir, backlog):
+    seasons.follow_seasons(spark, *backlog, f"{workdir}/log", f"{workdir}/checkpoint", gap_days=18)
+    assert [r["n_measurements"] for r in seasons.object_seasons(spark, f"{workdir}/log").orderBy("started_at").collect()] == [3, 1, 1, 1]
+    assert batches(f"{workdir}/log") == 1
