@@ -2,7 +2,7 @@
 
 Offsets are found by conjugate gradients on the equations that are left once every item takes the
 weighted mean of its own values. These are never written down: a round joins the groups' current
-direction to the observations, takes item means and sums what is left per group. Each round is
+direction to the observations, takes item means over windows and sums what is left per group. Each round is
 written to the shared checkpoint folder with its scalar sums, so the lineage stays short.
 
 Only differences of offsets between groups that share items, directly or through others, are
@@ -11,7 +11,7 @@ determined. Within each such connected set the offsets average zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
@@ -20,6 +20,15 @@ from starloom.session import Scratch, materialize
 MAX_ROUNDS = 1000
 
 
+def left_over(rows: DataFrame, items: list[str], group: str) -> DataFrame:
+    """Per group the weighted sum of `v` about its items' means."""
+    # A window shuffles the values once, where means joined back to them would do so twice.
+    item = Window.partitionBy(*items)
+    mean = F.sum(F.col("weight") * F.col("v")).over(item) / F.sum("weight").over(item)
+    off = F.col("weight") * (F.col("v") - F.col("mean"))
+    return rows.withColumn("mean", mean).groupBy(group).agg(F.sum(off).alias("q"), F.sum("weight").alias("d"))
+
+
 def fit_offsets(values: DataFrame, items: list[str], group: str, tolerance: float = 1e-9) -> DataFrame:
     """(group, offset) for `values` with item columns, a whole-number group, `value` and `weight` > 0.
 
@@ -29,21 +38,15 @@ def fit_offsets(values: DataFrame, items: list[str], group: str, tolerance: floa
     scratch = Scratch(values.sparkSession, "offset-rounds")
     edges = materialize(values.select(*items, group, "value", "weight"), "offset-values")
 
-    def left_over(rows: DataFrame) -> DataFrame:
-        """Per group the weighted sum of `v` about its items' means."""
-        means = rows.groupBy(*items).agg((F.sum(F.col("weight") * F.col("v")) / F.sum("weight")).alias("mean"))
-        off = F.col("weight") * (F.col("v") - F.col("mean"))
-        return rows.join(means, items).groupBy(group).agg(F.sum(off).alias("q"), F.sum("weight").alias("d"))
-
     zero = F.lit(0.0)
-    state = left_over(edges.withColumn("v", F.col("value"))).select(group, "d", zero.alias("x"), F.col("q").alias("r"), (F.col("q") / F.col("d")).alias("p"))
+    state = left_over(edges.withColumn("v", F.col("value")), items, group).select(group, "d", zero.alias("x"), F.col("q").alias("r"), (F.col("q") / F.col("d")).alias("p"))
     state = scratch.write(state)
     total, square = state.agg(F.sum("d"), F.sum(F.expr("r * r / d"))).first()
     for _ in range(MAX_ROUNDS):
         if not total or square <= tolerance**2 * total:
             break
         sums = Observation()
-        step = left_over(edges.join(state.select(group, F.col("p").alias("v")), group)).select(group, "q")
+        step = left_over(edges.join(state.select(group, F.col("p").alias("v")), group), items, group).select(group, "q")
         step = scratch.write(state.join(step, group).observe(sums, F.sum(F.expr("p * q")).alias("pq")))
         size = F.lit(square / sums.get["pq"])
         moved = step.select(group, "d", (F.col("x") + size * F.col("p")).alias("x"), (F.col("r") - size * F.col("q")).alias("r"), "p")
