@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from starloom.functions.photometry import night_of
 from starloom.plans.photometry import GROUP, calibrated, visit_rows
@@ -12,43 +17,88 @@ from starloom.plans.sql_rules import visit_rows_cte
 from starloom.sources.tables import read_table
 
 UNLABELED = "UNLABELED"
+LAGS = 1 << 20
 
 
-def night_pairs(magnitudes: DataFrame) -> DataFrame:
-    """Per object, band and lag in nights: the number of pairs of measurements, and the sums over
-    them of the squared magnitude difference and of both squared errors.
+def night_curves(magnitudes: DataFrame) -> DataFrame:
+    """Per object and band, the measurements reduced to one entry per night: their number, mean
+    magnitude, squared deviations from it and squared errors.
 
-    Measurements are first reduced to one row per night. From the counts, means and squared
-    deviations of two nights follow the sums over all pairs between them, so the pairs themselves
-    are never made, and an object has at most one row per night of the survey."""
+    An object has at most one entry per night of the survey, however often it is measured."""
     n = F.count(F.lit(1))
-    nights = magnitudes.groupBy(*GROUP, "night").agg(
+    nights = magnitudes.groupBy(*GROUP, F.unix_date("night").alias("day")).agg(
         n.alias("n"), F.avg("mag").alias("mean"), (F.var_pop("mag") * n).alias("off"), F.sum(F.col("mag_err") * F.col("mag_err")).alias("err")
     )
-    night = F.struct("night", "n", "mean", "off", "err")
-    curves = nights.groupBy(*GROUP).agg(F.collect_list(night).alias("nights"))
-    first = curves.select(*GROUP, "nights", F.explode("nights").alias("a"))
-    later = F.filter("nights", lambda other: other["night"] >= F.col("a")["night"])
-    both = first.select(*GROUP, "a", F.explode(later).alias("b"))
-    a, b = F.col("a"), F.col("b")
-    same, apart = a["night"] == b["night"], a["mean"] - b["mean"]
-    pairs = both.select(
-        *GROUP, F.date_diff(b["night"], a["night"]).alias("lag_nights"),
-        F.when(same, (a["n"] * (a["n"] - 1) / 2).cast("long")).otherwise(a["n"] * b["n"]).alias("pairs"),
-        F.when(same, a["n"] * a["off"]).otherwise(b["n"] * a["off"] + a["n"] * b["off"] + a["n"] * b["n"] * apart * apart).alias("sq_diff"),
-        F.when(same, (a["n"] - 1) * a["err"]).otherwise(b["n"] * a["err"] + a["n"] * b["err"]).alias("sq_err"),
-    )
-    sums = [F.sum(c).alias(c) for c in ("pairs", "sq_diff", "sq_err")]
-    return pairs.where("pairs > 0").groupBy(*GROUP, "lag_nights").agg(*sums)
+    return nights.groupBy(*GROUP).agg(F.collect_list(F.struct("day", "n", "mean", "off", "err")).alias("nights"))
+
+
+def lag_sums(day: np.ndarray, n: np.ndarray, mean: np.ndarray, off: np.ndarray, err: np.ndarray, curve: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Number of pairs, squared differences and squared errors, for each curve and lag.
+
+    Nights are sorted by curve and day. The sums of a curve and lag stand at start[curve] + lag.
+    The sums over all pairs between two nights follow from what is known of each night."""
+    sums = np.zeros((3, start[-1]))
+    a = np.arange(len(day))
+    at = start[curve]
+    for column, values in zip(sums, (n * (n - 1) / 2, n * off, (n - 1) * err)):
+        np.add.at(column, at, values)
+    for step in range(1, len(day)):
+        a = a[: np.searchsorted(a, len(day) - step)]
+        a = a[curve[a] == curve[a + step]]
+        if not len(a):
+            break
+        b = a + step
+        apart = mean[a] - mean[b]
+        pairs = n[a] * n[b]
+        at = start[curve[a]] + day[b] - day[a]
+        for column, values in zip(sums, (pairs, n[b] * off[a] + n[a] * off[b] + pairs * apart * apart, n[b] * err[a] + n[a] * err[b])):
+            np.add.at(column, at, values)
+    return sums
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nights = batch.column("nights")
+        curve = np.repeat(np.arange(len(batch)), nights.value_lengths().to_numpy())
+        day, n, *sums = (c.to_numpy(zero_copy_only=False) for c in nights.flatten().flatten())
+        order = np.lexsort((day, curve))
+        rows = [day[order].astype(np.int64), n[order].astype(float), *(c[order] for c in sums)]
+        edge = np.searchsorted(curve, np.arange(len(batch) + 1))
+        start = np.concatenate([[0], np.cumsum(rows[0][edge[1:] - 1] - rows[0][edge[:-1]] + 1)])
+        first = 0
+        while first < len(batch):  # as many curves at a time as have LAGS lags, one at least
+            last = max(first + 1, int(np.searchsorted(start, start[first] + LAGS, "right")) - 1)
+            part, begin = slice(edge[first], edge[last]), start[first : last + 1] - start[first]
+            pairs, sq_diff, sq_err = lag_sums(*(r[part] for r in rows), curve[part] - first, begin)
+            found = np.flatnonzero(pairs)
+            owner = np.searchsorted(begin, found, "right") - 1
+            out = {name: batch.column(name).take(pa.array(first + owner)) for name in batch.schema.names if name != "nights"}
+            out["lag_nights"] = pa.array((found - begin[owner]).astype(np.int32))
+            out |= {"pairs": pa.array(pairs[found].astype(np.int64)), "sq_diff": pa.array(sq_diff[found]), "sq_err": pa.array(sq_err[found])}
+            yield pa.RecordBatch.from_pydict(out)
+            first = last
+
+
+def night_pairs(curves: DataFrame) -> DataFrame:
+    """Per curve and lag in nights: the number of pairs of measurements, and the sums over them of
+    the squared magnitude difference and of both squared errors, beside the curve's other columns.
+
+    Each curve is summed by itself and its rows are passed on at once, so a task never holds the
+    lags of more than a few curves."""
+    added = {"lag_nights": IntegerType(), "pairs": LongType(), "sq_diff": DoubleType(), "sq_err": DoubleType()}
+    kept = curves.drop("nights").schema.fields
+    return curves.mapInArrow(_pairs, StructType([*kept, *(StructField(*field) for field in added.items())]))
 
 
 def variability(magnitudes: DataFrame, truth: DataFrame) -> DataFrame:
     """Mean squared magnitude difference by spectroscopic class, band and lag, beside what noise explains.
 
     Both means are taken over each object's pairs first and then over objects, so an object that
-    is measured often weighs no more than another."""
-    per_object = night_pairs(magnitudes).join(usual_class(truth), "object_id", "left")
-    return per_object.groupBy(F.coalesce("spec_class", F.lit(UNLABELED)).alias("spec_class"), "band", "lag_nights").agg(
+    is measured often weighs no more than another. Classes are joined to the curves, which are far
+    fewer than their lags."""
+    curves = night_curves(magnitudes).join(usual_class(truth), "object_id", "left")
+    labeled = curves.select(F.coalesce("spec_class", F.lit(UNLABELED)).alias("spec_class"), "band", "nights")
+    return night_pairs(labeled).groupBy("spec_class", "band", "lag_nights").agg(
         F.count(F.lit(1)).alias("n_objects"), F.sum("pairs").alias("n_pairs"),
         F.avg(F.col("sq_diff") / F.col("pairs")).alias("mean_sq_diff"), F.avg(F.col("sq_err") / F.col("pairs")).alias("mean_sq_err"),
     )

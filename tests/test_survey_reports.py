@@ -1,6 +1,8 @@
 """Depth, variability by time lag, withdrawn files, and seasons that late deliveries join."""
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
 
@@ -41,3 +43,24 @@ def test_a_late_delivery_joins_two_seasons(spark, workdir):
     first, last = found
     assert (first.object_id, first.band, first.wmean_flux, last.wmean_flux) == (7, "g", 2.5, 5.0)
     assert (first.ended_at - first.started_at).days == 160
+
+
+def test_lags_of_many_curves_are_not_held_together(spark):
+    """Each curve's rows leave the task as they are found, and match a comparison of all pairs."""
+    rng, rows = random.Random(1), []
+    for i in range(300):
+        start = dt.date(2026, 1, 1)
+        rows += [(i % 60, "gr"[i % 2], start + dt.timedelta(days=rng.randrange(40)), rng.uniform(15, 20), rng.uniform(0.01, 0.1)) for _ in range(5)]
+    curves = time_lags.night_curves(spark.createDataFrame(rows, "object_id long, band string, night date, mag double, mag_err double"))
+    pairs = time_lags.night_pairs(curves)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("MapInArrow")[0] and "Generate" not in plan
+    want = {}
+    for (i, band, night, mag, err), (j, other_band, other_night, other_mag, other_err) in itertools.combinations(rows, 2):
+        if (i, band) == (j, other_band):
+            sums = want.setdefault((i, band, abs((night - other_night).days)), [0, 0.0, 0.0])
+            for k, value in enumerate((1, (mag - other_mag) ** 2, err**2 + other_err**2)):
+                sums[k] += value
+    found = {(r.object_id, r.band, r.lag_nights): [r.pairs, r.sq_diff, r.sq_err] for r in pairs.collect()}
+    assert found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
