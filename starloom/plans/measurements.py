@@ -25,6 +25,7 @@ from starloom.operators.rows import keep_rejected, keep_rows, keep_valid
 
 MEASUREMENT_KEY = ["object_id", "ccd_visit_id", "psf_flux", "psf_flux_err", "flags"]
 VISIT_COLUMNS = ["band", "obs_start", "seeing", "zero_point"]
+SHARES = 16
 # Java's scientific rendering of a double: sign, integer digit(s), fraction, exponent.
 SCIENTIFIC = r"^(-?)(\d+)\.?(\d*)E(-?\d+)$"
 
@@ -52,13 +53,17 @@ def with_visits(meas: DataFrame, ccd_visit: DataFrame) -> DataFrame:
 
 
 def forced_with_current_objects(forced_lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """Forced lines whose field 1 is an integer, matched by number to the current catalog."""
+    """Forced lines whose field 1 is an integer, matched by number to the current catalog.
+
+    One bright object can hold a large share of the lines. Its lines are dealt into SHARES shares,
+    each of which meets a copy of the object's position, so that no task sorts them all."""
     parts = split_line("line", ";", 4)
     used = forced_lines.select("path", "line_no", parts.alias("p")).where(F.size("p") >= 3)
     used = used.select("path", "line_no", as_long(field(F.col("p"), 1)).alias("object_id"), field(F.col("p"), 3).alias("psf_flux"))
     used = used.where(F.col("object_id").isNotNull())
-    pos = objects.select("object_id", "ra", "decl")
-    return used.join(pos, "object_id").select(
+    share = F.pmod(F.xxhash64("path", "line_no", "psf_flux"), F.lit(SHARES)).cast("int")
+    pos = objects.select("object_id", "ra", "decl", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    return used.withColumn("share", share).join(pos, ["object_id", "share"]).select(
         "path", "line_no", "object_id", "psf_flux", "ra", "decl"
     )
 

@@ -171,3 +171,23 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([*zip(ids, ids[1:]), (2000, 2000)], "a long, b long")
     labels = {r.vertex: r.label for r in connected_components(links).collect()}
     assert len(labels) == 301 and {v for k, v in labels.items() if k < 1000} == {min(ids)} and labels[2000] == 2000
+
+
+def test_lines_of_one_bright_object_are_joined_by_several_tasks(spark):
+    lines = [("/f", n, f" 07;{n};{n}.50;1") for n in range(1, 401)] + [("/f", 401, "8;1;2;3"), ("/f", 402, "x;1;2;3"), ("/f", 403, "9;1;2")]
+    forced = spark.createDataFrame(lines, "path string, line_no int, line string")
+    objects = spark.createDataFrame([(7, 1.0, 2.0), (9, 3.0, 4.0)], "object_id long, ra double, decl double")
+    joined = measurements.forced_with_current_objects(forced, objects.hint("merge"))
+    rows = joined.withColumn("task", F.spark_partition_id())
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = rows.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({r.task for r in found if r.object_id == 7}) > 1
+    want = [("/f", n, 7, f"{n}.50", 1.0, 2.0) for n in range(1, 401)] + [("/f", 403, 9, "2", 3.0, 4.0)]
+    assert sorted(tuple(r)[:6] for r in found) == want
